@@ -21,6 +21,7 @@ def build_session(master: str | None = None, app_name: str = "staylens",
         builder = builder.master(master)
     parts = shuffle_partitions or int(os.environ.get("STAYLENS_SHUFFLE_PARTITIONS", "8"))
     builder = (builder
+               .config("spark.driver.memory", os.environ.get("STAYLENS_DRIVER_MEMORY", "8g"))
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.shuffle.partitions", str(parts))
