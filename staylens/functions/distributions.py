@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -129,7 +130,7 @@ def t_ppf(q: float, dof: float) -> float:
 def t_quantile(q: float):
     """A pandas UDF mapping degrees of freedom to the t quantile at ``q``."""
 
-    @F.pandas_udf("double")
+    @F.pandas_udf(T.DoubleType())
     def _tq(dof: pd.Series) -> pd.Series:
         return dof.map(lambda d: t_ppf(q, float(d)) if pd.notna(d) and d > 0 else None).astype("float64")
 
