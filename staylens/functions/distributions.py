@@ -27,6 +27,13 @@ def _c(x) -> Column:
     return F.lit(float(x))
 
 
+def pearson(x, y) -> Column:
+    """Pearson correlation as an aggregate; null (not an error) when either side is constant."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def _call(cls: str, method: str, *args) -> Column:
     return F.call_function("java_method", F.lit(cls), F.lit(method), *args).cast("double")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.distributions import t_quantile
+from staylens.functions.distributions import pearson, t_quantile
 from staylens.operators.ordering import value_ranks
 
 
@@ -69,18 +69,17 @@ def _norm_ppf(p: np.ndarray) -> np.ndarray:
          4.374664141464968e+00, 2.938163982698783e+00)
     d = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00)
     p = np.clip(p, 1e-300, 1 - 1e-16)
-    q = np.where(p < 0.5, p, 1 - p)
-    lo = q < 0.02425
-    r = np.sqrt(-2 * np.log(np.where(lo, q, 0.5)))
+    tail_p = np.minimum(p, 1 - p)
+    in_tail = tail_p < 0.02425
+    r = np.sqrt(-2 * np.log(np.where(in_tail, tail_p, 0.5)))
     tail = (((((c[0] * r + c[1]) * r + c[2]) * r + c[3]) * r + c[4]) * r + c[5]) / \
         ((((d[0] * r + d[1]) * r + d[2]) * r + d[3]) * r + 1)
-    qq = q - 0.5
-    rr = qq * qq
-    central = (((((a[0] * rr + a[1]) * rr + a[2]) * rr + a[3]) * rr + a[4]) * rr + a[5]) * qq / \
+    tail = np.where(p < 0.5, tail, -tail)
+    q = p - 0.5
+    rr = q * q
+    central = (((((a[0] * rr + a[1]) * rr + a[2]) * rr + a[3]) * rr + a[4]) * rr + a[5]) * q / \
         (((((b[0] * rr + b[1]) * rr + b[2]) * rr + b[3]) * rr + b[4]) * rr + 1)
-    z = np.where(lo, tail, central)
-    # central branch already carries the sign of (p - 0.5); the tail branch is for the lower tail
-    return np.where(lo, np.where(p < 0.5, z, -z), z)
+    return np.where(in_tail, tail, central)
 
 
 @F.pandas_udf(T.LongType())
@@ -127,7 +126,7 @@ def spearman_matrix(df: DataFrame, key_col: str, columns: list[str]) -> DataFram
         aggs.append(F.stddev_pop(a).alias(f"_sd{i}"))
         for j, b in enumerate(columns):
             if j > i:
-                aggs.append(F.corr(a, b).alias(f"_c{i}_{j}"))
+                aggs.append(pearson(a, b).alias(f"_c{i}_{j}"))
     stats = wide.agg(*aggs)
     cells = []
     for i, a in enumerate(columns):

@@ -62,26 +62,26 @@ def mann_whitney(df: DataFrame, value_col: str, is_first: Column, alternative: s
         F.sum(t1 * x * x).alias("_q1"), F.sum(t2 * x * x).alias("_q2"),
         F.sum(t1 * F.col("rank")).alias("_r1"), F.sum(t * t * t - t).alias("_ties"))
     j = j.withColumns({
-        "mean1": F.col("_s1") / F.col("n1"), "mean2": F.col("_s2") / F.col("n2"),
-        "var1": (F.col("_q1") - F.col("_s1") * F.col("_s1") / F.col("n1")) / (F.col("n1") - 1),
-        "var2": (F.col("_q2") - F.col("_s2") * F.col("_s2") / F.col("n2")) / (F.col("n2") - 1)})
+        "mean1": F.try_divide(F.col("_s1"), F.col("n1")), "mean2": F.try_divide(F.col("_s2"), F.col("n2")),
+        "var1": F.try_divide(F.col("_q1") - F.try_divide(F.col("_s1") * F.col("_s1"), F.col("n1")), F.col("n1") - 1),
+        "var2": F.try_divide(F.col("_q2") - F.try_divide(F.col("_s2") * F.col("_s2"), F.col("n2")), F.col("n2") - 1)})
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     n = n1 + n2
     both = (F.col("n1") > 0) & (F.col("n2") > 0)
     u = F.when(both, F.col("_r1") - n1 * (n1 + 1) / 2)
-    sigma = F.sqrt(n1 * n2 / 12.0 * (n + 1 - F.coalesce(F.col("_ties"), F.lit(0.0)) / (n * (n - 1))))
+    sigma = F.sqrt(n1 * n2 / 12.0 * (n + 1 - F.try_divide(F.coalesce(F.col("_ties"), F.lit(0.0)), n * (n - 1))))
     mu = n1 * n2 / 2.0
     if alternative == "greater":
-        p = normal_sf((u - mu - 0.5) / sigma)
+        p = normal_sf(F.try_divide(u - mu - 0.5, sigma))
     elif alternative == "less":
-        p = normal_sf((n1 * n2 - u - mu - 0.5) / sigma)
+        p = normal_sf(F.try_divide(n1 * n2 - u - mu - 0.5, sigma))
     else:
         um = F.greatest(u, n1 * n2 - u)
-        p = F.least(F.lit(1.0), 2.0 * normal_sf((um - mu - 0.5) / sigma))
+        p = F.least(F.lit(1.0), 2.0 * normal_sf(F.try_divide(um - mu - 0.5, sigma)))
     p = F.when(both & (sigma > 0), p)
-    pooled = F.sqrt(((n1 - 1) * F.col("var1") + (n2 - 1) * F.col("var2")) / (n - 2))
-    d_ = F.when(both & (pooled > 0), (F.col("mean1") - F.col("mean2")) / pooled)
-    r = F.when(both, 2.0 * u / (n1 * n2) - 1.0)
+    pooled = F.sqrt(F.try_divide((n1 - 1) * F.col("var1") + (n2 - 1) * F.col("var2"), n - 2))
+    d_ = F.when(both & (pooled > 0), F.try_divide(F.col("mean1") - F.col("mean2"), pooled))
+    r = F.when(both, F.try_divide(2.0 * u, n1 * n2) - 1.0)
     return j.select(F.col("n1").cast("bigint"), F.col("n2").cast("bigint"), "median1", "median2",
                     u.alias("u_statistic"), p.alias("p_value"), d_.alias("cohens_d"),
                     magnitude_label(d_).alias("d_label"), r.alias("rank_biserial_r"),
@@ -118,17 +118,18 @@ def kruskal_levene(df: DataFrame, value_col: str, group_col: str, min_group: int
                  F.collect_list(F.struct("n_i", "zbar_i")).alias("_groups"))
     j = combine_rows(kw, ties, lev, excluded)
     k, n = F.col("k").cast("double"), F.col("N").cast("double")
-    h = (12.0 / (n * (n + 1)) * F.col("_s") - 3.0 * (n + 1)) / (1.0 - F.col("_ties") / (n * n * n - n))
+    h = F.try_divide(F.try_divide(F.lit(12.0), n * (n + 1)) * F.col("_s") - 3.0 * (n + 1),
+                     1.0 - F.try_divide(F.col("_ties"), n * n * n - n))
     ok = F.col("k") >= 2
-    zbar = F.col("_sz") / F.col("_n")
+    zbar = F.try_divide(F.col("_sz"), F.col("_n"))
     between = F.aggregate(F.col("_groups"), F.lit(0.0),
                           lambda acc, s: acc + s["n_i"] * (s["zbar_i"] - zbar) * (s["zbar_i"] - zbar))
-    w = (n - k) / (k - 1) * between / F.col("_within")
+    w = F.try_divide((n - k) * between, (k - 1) * F.col("_within"))
     return j.select(
         F.coalesce(F.col("k"), F.lit(0)).cast("bigint").alias("n_groups_tested"),
         F.col("n_groups_excluded").cast("bigint"), F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("n_total"),
         F.when(ok, h).alias("h_statistic"), F.when(ok, chi2_sf(h, k - 1)).alias("p_value"),
-        F.when(ok, (h - k + 1) / (n - k)).alias("eta_squared"),
+        F.when(ok, F.try_divide(h - k + 1, n - k)).alias("eta_squared"),
         F.when(ok, w).alias("levene_statistic"), F.when(ok, f_sf(w, k - 1, n - k)).alias("levene_p"))
 
 
@@ -144,17 +145,17 @@ def chi_square_2x2(df: DataFrame, row_flag: Column, col_flag: Column) -> DataFra
     c1, c0 = o["o11"] + o["o01"], o["o10"] + o["o00"]
     terms = []
     for key, rt, ct in (("o11", r1, c1), ("o10", r1, c0), ("o01", r0, c1), ("o00", r0, c0)):
-        e = rt * ct / n
+        e = F.try_divide(rt * ct, n)
         dev = F.greatest(F.abs(o[key] - e) - 0.5, F.lit(0.0))
-        terms.append(dev * dev / e)
+        terms.append(F.try_divide(dev * dev, e))
     chi = terms[0] + terms[1] + terms[2] + terms[3]
     ok = (r1 > 0) & (r0 > 0) & (c1 > 0) & (c0 > 0)
     return cells.select(
         n.cast("bigint").alias("n_total"),
-        F.when(r1 > 0, 100.0 * o["o11"] / r1).alias("pct_first_row"),
-        F.when(r0 > 0, 100.0 * o["o01"] / r0).alias("pct_second_row"),
+        F.when(r1 > 0, F.try_divide(100.0 * o["o11"], r1)).alias("pct_first_row"),
+        F.when(r0 > 0, F.try_divide(100.0 * o["o01"], r0)).alias("pct_second_row"),
         F.when(ok, chi).alias("chi_square"), F.lit(1).cast("bigint").alias("dof"),
-        F.when(ok, chi2_sf(chi, 1)).alias("p_value"), F.when(ok, F.sqrt(chi / n)).alias("cramers_v"))
+        F.when(ok, chi2_sf(chi, 1)).alias("p_value"), F.when(ok, F.sqrt(F.try_divide(chi, n))).alias("cramers_v"))
 
 
 def normality(df: DataFrame, group_cols: list[str], value_col: str, key_col: str,

@@ -88,15 +88,21 @@ def profile_columns(df: DataFrame, table_name: str, na_tokens: bool = False) ->
 
 
 def approx_distinct_columns(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates for every column, plus the exact row count, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.approx_count_distinct(_q(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct_approx"))
-                     for i, c in enumerate(df.columns)])
-    return wide.select(F.col("_rows").alias("n_rows"), F.explode(rows).alias("r")).select(
-        F.lit(table_name).alias("table_name"), "r.column_name", F.col("n_rows").cast("bigint"),
-        F.col("r.n_distinct_approx").cast("bigint").alias("n_distinct_approx"))
+    """HyperLogLog++ distinct estimates for every column, plus the exact row count.
+
+    The table is unpivoted to ``(column, value)`` so each column gets one
+    sketch in a grouped aggregation; one wide aggregate with a sketch per
+    column would carry every sketch's registers in a single buffer row.
+    Values are compared through their text form, which is exact for the
+    numeric, date and text types of the raw tables.
+    """
+    n_rows = df.count()
+    long = unpivot_text(df, df.columns)
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_approx"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    out = names.join(est, "column_name", "left")
+    return out.select(F.lit(table_name).alias("table_name"), "column_name", F.lit(n_rows).cast("bigint").alias("n_rows"),
+                      F.coalesce("n_distinct_approx", F.lit(0)).cast("bigint").alias("n_distinct_approx"))
 
 
 def first_distinct_values(df: DataFrame, columns: list[str], k: int = 3) -> dict[str, list[str]]:
@@ -139,7 +145,7 @@ def validate_rules(listings: DataFrame) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"_r{i}").alias("n_violations"))
                     for i, (n, _) in enumerate(rules)])
     return wide.select("n_rows", F.explode(arr).alias("r")).select(
-        "r.rule", F.col("r.n_violations").cast("bigint"), F.col("n_rows").cast("bigint"))
+        "r.rule", F.col("r.n_violations").cast("bigint").alias("n_violations"), F.col("n_rows").cast("bigint"))
 
 
 def orphan_values(source: DataFrame, col: str, reference: DataFrame, ref_col: str, label: str) -> DataFrame:

@@ -142,3 +142,35 @@ def approx_hot_listings(spark: SparkSession, base: str, min_share: float = 0.007
     share = F.col("n") / F.lit(float(total))
     return per.where(share >= min_share).select("listing_id", F.col("n").cast("bigint").alias("n_reviews_approx"),
                                                  share.alias("share_approx"))
+
+
+# Reference SQL (DuckDB dialect) for the review-activity analyses.
+MONTHLY_REVIEW_VOLUME_SQL = """
+WITH r AS (SELECT DISTINCT ON (id) * FROM reviews),
+per AS (SELECT date_trunc('month', date) AS month, listing_id, COUNT(*) AS n FROM r GROUP BY 1, 2)
+SELECT p.month, SUM(n) AS n_reviews, COUNT(*) AS n_listings,
+       (SELECT COUNT(DISTINCT reviewer_id) FROM r WHERE date_trunc('month', r.date) = p.month) AS n_reviewers,
+       MAX(n) / SUM(n) AS hot_share
+FROM per p GROUP BY p.month
+"""
+
+TOP_REVIEWERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (id) * FROM reviews),
+per AS (SELECT reviewer_id, COUNT(*) AS n_reviews, COUNT(DISTINCT listing_id) AS n_listings,
+               MIN(date) AS first_date, MAX(date) AS last_date FROM r GROUP BY reviewer_id)
+SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, reviewer_id) AS INT) AS reviewer_rank, *
+FROM per ORDER BY n_reviews DESC, reviewer_id LIMIT 20
+"""
+
+LISTING_CALENDAR_RECONCILE_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) id AS listing_id, availability_365 FROM listings),
+c AS (SELECT listing_id, COUNT(*) AS calendar_nights, COUNT(*) FILTER (WHERE available = 't') AS calendar_available
+      FROM (SELECT DISTINCT ON (listing_id, date) * FROM calendar) GROUP BY listing_id)
+SELECT coalesce(l.listing_id, c.listing_id) AS listing_id, l.availability_365,
+       coalesce(c.calendar_nights, 0) AS calendar_nights, coalesce(c.calendar_available, 0) AS calendar_available,
+       CASE WHEN l.listing_id IS NOT NULL AND c.listing_id IS NOT NULL
+            THEN c.calendar_available - l.availability_365 END AS difference,
+       CASE WHEN l.listing_id IS NULL THEN 'no_listing' WHEN c.listing_id IS NULL THEN 'no_calendar'
+            WHEN c.calendar_available = l.availability_365 THEN 'match' ELSE 'mismatch' END AS status
+FROM l FULL OUTER JOIN c ON l.listing_id = c.listing_id
+"""

@@ -213,3 +213,49 @@ def host_area_spread(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(name, pick).alias("main_area"), F.min_by(F.col("n"), pick).alias("_main_n"))
     return hosts.select("host_id", F.col("n_listings").cast("bigint"), F.col("n_areas").cast("bigint"),
                         "main_area", (F.col("_main_n") / F.col("n_listings")).alias("main_area_share"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of the analyses above return.
+WEEKDAY_AVAILABILITY_SQL = """
+SELECT CAST(dayofweek(date) AS BIGINT) AS day_of_week, COUNT(*) AS n_rows,
+       100.0 * AVG(CASE WHEN available = 't' THEN 1.0 ELSE 0.0 END) AS pct_available
+FROM (SELECT DISTINCT ON (listing_id, date) * FROM calendar) c
+GROUP BY 1
+"""
+
+WEEKEND_AVAILABILITY_CROSSTAB_SQL = """
+WITH c AS (SELECT DISTINCT ON (listing_id, date) listing_id, date, available FROM calendar),
+f AS (SELECT dayofweek(date) IN (0, 6) AS is_weekend, coalesce(available = 't', false) AS is_available FROM c),
+cells AS (SELECT w.is_weekend, a.is_available FROM (VALUES (false), (true)) w(is_weekend),
+          (VALUES (false), (true)) a(is_available)),
+cnt AS (SELECT is_weekend, is_available, COUNT(*) AS n FROM f GROUP BY ALL),
+j AS (SELECT cells.is_weekend, cells.is_available, CAST(coalesce(cnt.n, 0) AS BIGINT) AS n
+      FROM cells LEFT JOIN cnt USING (is_weekend, is_available))
+SELECT is_weekend, is_available, n,
+       CASE WHEN sum(n) OVER (PARTITION BY is_weekend) > 0
+            THEN 100.0 * n / sum(n) OVER (PARTITION BY is_weekend) END AS row_pct
+FROM j
+"""
+
+AREA_PARKING_PREVALENCE_SQL = """
+WITH a AS (SELECT neighbourhood_cleansed, COUNT(*) AS n_listings,
+                  AVG(CASE WHEN coalesce(contains(lower(amenities), 'parking'), false) THEN 1.0 ELSE 0.0 END)
+                    AS parking_share
+           FROM listings GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY parking_share ASC NULLS LAST,
+                                         neighbourhood_cleansed ASC NULLS LAST) AS INT) AS rank_low,
+                CAST(row_number() OVER (ORDER BY parking_share DESC NULLS LAST,
+                                         neighbourhood_cleansed ASC NULLS LAST) AS INT) AS rank_high
+      FROM a)
+SELECT *, CASE WHEN rank_low <= 5 THEN 'lowest' WHEN rank_high <= 5 THEN 'highest' END AS extreme FROM r
+"""
+
+DAILY_AVAILABILITY_SQL = """
+WITH c AS (SELECT DISTINCT ON (listing_id, date) * FROM calendar),
+d AS (SELECT date, COUNT(*) FILTER (WHERE available = 't') AS n_available, COUNT(*) AS n_total
+      FROM c GROUP BY date)
+SELECT date, CAST(month(date) AS BIGINT) AS month, dayofweek(date) IN (0, 6) AS is_weekend,
+       month(date) = 8 AS is_festival_month, n_available, n_total, 100.0 * n_available / n_total AS pct_available,
+       CASE WHEN COUNT(*) OVER w = 7 THEN AVG(100.0 * n_available / n_total) OVER w END AS rolling_7d
+FROM d WINDOW w AS (ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+"""

@@ -32,3 +32,27 @@ def star_schema(spark: SparkSession, base: str) -> DataFrame:
 def calendar_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The raw calendar typed, with boolean availability; repeated rows kept."""
     return type_calendar(snapshot(spark, base).calendar)
+
+
+# Reference SQL (DuckDB dialect) for the dimensions and the typed calendar.
+DIM_DATE_SQL = """
+SELECT date AS date_key, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
+       CAST(dayofweek(date) AS BIGINT) AS day_of_week, dayofweek(date) IN (0, 6) AS is_weekend,
+       CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter' WHEN month(date) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,
+       month(date) = 8 AS is_festival_month
+FROM (SELECT DISTINCT date FROM calendar WHERE date IS NOT NULL)
+"""
+
+DIM_NEIGHBOURHOOD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY neighbourhood) AS BIGINT) AS neighbourhood_key,
+       neighbourhood AS neighbourhood_name, neighbourhood_group
+FROM (SELECT neighbourhood, min(neighbourhood_group) AS neighbourhood_group FROM neighbourhoods
+      WHERE neighbourhood IS NOT NULL GROUP BY neighbourhood)
+"""
+
+CALENDAR_INGEST_SQL = """
+SELECT listing_id, date, CASE available WHEN 't' THEN true WHEN 'f' THEN false END AS available,
+       price, adjusted_price, minimum_nights, maximum_nights
+FROM calendar
+"""

@@ -100,3 +100,32 @@ def approx_column_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct counts of every raw column (HyperLogLog++, 1% error)."""
     snap = snapshot(spark, base)
     return _union([Q.approx_distinct_columns(snap.table(t), t) for t in RAW_TABLES])
+
+
+# Reference SQL (DuckDB dialect) for the rule and orphan counts.
+VALIDATE_RULES_SQL = """
+WITH l AS (SELECT TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) AS p, latitude, longitude,
+                  minimum_nights FROM listings)
+SELECT 'price_negative' AS rule, COUNT(*) FILTER (WHERE p < 0) AS n_violations, COUNT(*) AS n_rows FROM l
+UNION ALL
+SELECT 'latitude_out_of_range', COUNT(*) FILTER (WHERE latitude IS NULL OR latitude NOT BETWEEN -90 AND 90),
+       COUNT(*) FROM l
+UNION ALL
+SELECT 'longitude_out_of_range', COUNT(*) FILTER (WHERE longitude IS NULL OR longitude NOT BETWEEN -180 AND 180),
+       COUNT(*) FROM l
+UNION ALL
+SELECT 'minimum_nights_below_1', COUNT(*) FILTER (WHERE minimum_nights < 1), COUNT(*) FROM l
+"""
+
+ORPHAN_KEYS_SQL = """
+SELECT 'listings.neighbourhood_cleansed' AS source, neighbourhood_cleansed AS key_value, COUNT(*) AS n_rows
+FROM listings WHERE neighbourhood_cleansed IS NOT NULL
+  AND neighbourhood_cleansed NOT IN (SELECT neighbourhood FROM neighbourhoods WHERE neighbourhood IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'calendar.listing_id', CAST(listing_id AS VARCHAR), COUNT(*) FROM calendar
+WHERE listing_id IS NOT NULL AND listing_id NOT IN (SELECT id FROM listings WHERE id IS NOT NULL) GROUP BY listing_id
+UNION ALL
+SELECT 'reviews.listing_id', CAST(listing_id AS VARCHAR), COUNT(*) FROM reviews
+WHERE listing_id IS NOT NULL AND listing_id NOT IN (SELECT id FROM listings WHERE id IS NOT NULL) GROUP BY listing_id
+"""

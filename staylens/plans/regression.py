@@ -13,8 +13,13 @@ FLAGS = ["host_is_superhost"]
 
 
 def _price_design(spark: SparkSession, base: str) -> R.Design:
-    fact = valid_price(star(spark, base).fact).where(F.col("price") > 0)
-    return R.build_design(fact, "listing_id", F.log(F.col("price")), NUMERIC, FLAGS, "room_type")
+    return design_of(star(spark, base).fact)
+
+
+def design_of(fact: DataFrame) -> R.Design:
+    """Complete priced rows: log price on capacity, rooms, stay rule, rating, superhost and room type."""
+    priced = valid_price(fact).where(F.col("price") > 0)
+    return R.build_design(priced, "listing_id", F.log(F.col("price")), NUMERIC, FLAGS, "room_type")
 
 
 def price_regression(spark: SparkSession, base: str) -> DataFrame:

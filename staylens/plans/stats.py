@@ -66,7 +66,12 @@ def compare_weekend_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
     """Headline results of the five tests, one row per hypothesis."""
-    fact = star(spark, base).fact
+    st = star(spark, base)
+    return suite(st.fact, st.dim_neighbourhood, snapshot(spark, base).calendar)
+
+
+def suite(fact: DataFrame, areas: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The five tests over a fact table, its area dimension and the calendar."""
 
     def mw(tag, frame, value, alt, effect, measure):
         r = H.mann_whitney(frame, value, F.col("_first"), alt)
@@ -79,10 +84,11 @@ def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
         mw("H2", _ratings(fact), "review_scores_rating", "greater", "cohens_d", "cohens_d"),
         mw("H3", _cohorts(fact), "price", "two-sided", "rank_biserial_r", "rank_biserial"),
     ]
-    kw = compare_areas(spark, base)
+    with_area = fact.join(areas.select("neighbourhood_key", "neighbourhood_name"), "neighbourhood_key")
+    kw = H.kruskal_levene(valid_price(with_area), "price", "neighbourhood_name", 10)
     parts.append(kw.select(F.lit("H4").alias("hypothesis"), F.col("h_statistic").alias("statistic"), "p_value",
                            "n_total", F.col("eta_squared").alias("effect_size"), F.lit("eta_squared").alias("effect_measure")))
-    ch = compare_weekend_rate(spark, base)
+    ch = _weekend_rate(calendar)
     parts.append(ch.select(F.lit("H5").alias("hypothesis"), F.col("chi_square").alias("statistic"), "p_value",
                            "n_total", F.col("cramers_v").alias("effect_size"), F.lit("cramers_v").alias("effect_measure")))
     out = reduce(lambda a, b: a.unionByName(b), parts)
@@ -91,7 +97,10 @@ def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
 
 def normality_checks(spark: SparkSession, base: str) -> DataFrame:
     """Shapiro-Wilk per compared group (at most 5,000 values each)."""
-    fact = star(spark, base).fact
+    return normality_of(star(spark, base).fact)
+
+
+def normality_of(fact: DataFrame) -> DataFrame:
 
     def groups(tag, frame, value, names):
         return frame.select(F.lit(tag).alias("hypothesis"),
