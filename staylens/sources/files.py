@@ -32,7 +32,8 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Small CSV with inferred types; a column with no values at all is kept as text."""
     df = (spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)
-          .option("quote", '"').option("escape", '"').csv(path))
+          .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).csv(path))
     fixes = {f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema.fields
              if isinstance(f.dataType, T.NullType)}
     return df.withColumns(fixes) if fixes else df
