@@ -70,8 +70,12 @@ def profile_columns(df: DataFrame, table_name: str, na_tokens: bool = False) ->
         missing = F.col("value").isNull() | (F.col("column_name").isin(*text_cols) & P.is_missing_text("value"))
     else:
         missing = F.col("value").isNull()
-    long = long.withColumn("_missing", missing)
-    per_value = long.groupBy("column_name", "value", "_missing").agg(F.count(F.lit(1)).alias("_n"))
+    # Values travel as 128-bit fingerprints (two independent 64-bit hashes), so a
+    # long review text costs 16 bytes in the shuffle; two different values share
+    # a fingerprint with probability about n^2 / 2^129.
+    long = long.select("column_name", F.xxhash64("value").alias("_h1"),
+                       F.xxhash64(F.lit("fingerprint"), F.col("value")).alias("_h2"), missing.alias("_missing"))
+    per_value = long.groupBy("column_name", "_h1", "_h2", "_missing").agg(F.count(F.lit(1)).alias("_n"))
     per_col = per_value.groupBy("column_name").agg(
         F.sum("_n").alias("n_rows"), F.sum(F.when(F.col("_missing"), F.col("_n")).otherwise(0)).alias("n_missing"),
         F.count_if(~F.col("_missing")).alias("n_distinct"))

@@ -174,3 +174,30 @@ SELECT coalesce(l.listing_id, c.listing_id) AS listing_id, l.availability_365,
             WHEN c.calendar_available = l.availability_365 THEN 'match' ELSE 'mismatch' END AS status
 FROM l FULL OUTER JOIN c ON l.listing_id = c.listing_id
 """
+
+
+def cancellation_notes(spark: SparkSession, base: str) -> DataFrame:
+    """Automatic host-cancellation notes per listing and month, their share of reviews and notice days."""
+    from staylens.operators.review_text import cancellation_days, is_cancellation_note
+
+    r = _reviews(spark, base).withColumn("month", F.trunc("date", "month"))
+    note = is_cancellation_note(F.col("comments"))
+    g = r.groupBy("listing_id", "month").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(note).alias("n_cancellations"),
+        F.avg(cancellation_days(F.col("comments"))).alias("mean_days_notice"))
+    return g.select("listing_id", "month", F.col("n_reviews").cast("bigint"), F.col("n_cancellations").cast("bigint"),
+                    (F.col("n_cancellations") / F.col("n_reviews")).alias("cancellation_share"), "mean_days_notice")
+
+
+def review_language_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews per month by the script of the comment: plain, accented Latin, CJK, blank or automatic note."""
+    from staylens.operators.review_text import script_class
+
+    classes = ("plain", "accented_latin", "cjk", "blank", "auto_note")
+    r = _reviews(spark, base).select(F.trunc("date", "month").alias("month"),
+                                     script_class(F.col("comments")).alias("_c"))
+    g = r.groupBy("month").agg(F.count(F.lit(1)).alias("n_reviews"),
+                               *[F.count_if(F.col("_c") == c).alias(f"n_{c}") for c in classes])
+    return g.select("month", F.col("n_reviews").cast("bigint"), *[F.col(f"n_{c}").cast("bigint") for c in classes],
+                    (F.col("n_cjk") / F.col("n_reviews")).alias("cjk_share"),
+                    (F.col("n_accented_latin") / F.col("n_reviews")).alias("accented_share"))
