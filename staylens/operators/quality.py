@@ -24,34 +24,38 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[_q(c) for c in df.columns])
 
 
+def _side_by_side(*frames: DataFrame) -> DataFrame:
+    """Single-row aggregates with distinct column names, stacked and folded into one row."""
+    from functools import reduce
+
+    cols = [c for f in frames for c in f.columns]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row: n_rows, distinct_rows, duplicate_surplus, duplicate_members, max_copies.
 
-    Rows are equal when every column is equal, nulls equal to nulls.
+    Rows are equal when every column is equal, nulls equal to nulls.  The
+    result is a lazy one-row plan, so several tables' summaries run as one job.
     """
     h = df.withColumn("_h", row_hash(df))
     per_hash = h.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    totals = per_hash.agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_hash"))
-    shared = per_hash.where(F.col("_n") > 1).select("_h")
-    candidates = h.join(shared, "_h", "left_semi")
-    groups = candidates.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_hash.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_hashes"),
+                          F.count_if(F.col("_n") > 1).alias("_shared"))
+    candidates = h.join(per_hash.where(F.col("_n") > 1).select("_h"), "_h", "left_semi")
     # Candidate rows regroup by their full values; a hash shared by unequal rows
     # splits into several exact groups here.
-    g = groups.agg(F.count(F.lit(1)).alias("cand_groups"), F.coalesce(F.sum("_n"), F.lit(0)).alias("cand_rows"),
-                   F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("members"),
-                   F.coalesce(F.max("_n"), F.lit(1)).alias("max_copies"))
-    hs = per_hash.where(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("shared_hashes"))
-    t = totals.collect()[0]
-    s = hs.collect()[0]
-    gg = g.collect()[0]
-    n_rows = int(t["n_rows"] or 0)
-    # distinct rows = hashes seen once + exact groups among candidate rows
-    distinct_rows = int(t["n_hash"] or 0) - int(s["shared_hashes"] or 0) + int(gg["cand_groups"] or 0)
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(n_rows, distinct_rows, n_rows - distinct_rows, int(gg["members"] or 0),
-          int(gg["max_copies"] or 1) if n_rows else 1)],
-        "n_rows bigint, distinct_rows bigint, duplicate_surplus bigint, duplicate_members bigint, max_copies bigint")
+    groups = candidates.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    g = groups.agg(F.count(F.lit(1)).alias("_groups"),
+                   F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_members"),
+                   F.coalesce(F.max("_n"), F.lit(1)).alias("_max"))
+    j = _side_by_side(totals, g)
+    distinct = F.col("_hashes") - F.col("_shared") + F.col("_groups")
+    return j.select(F.col("_rows").cast("bigint").alias("n_rows"), distinct.cast("bigint").alias("distinct_rows"),
+                    (F.col("_rows") - distinct).cast("bigint").alias("duplicate_surplus"),
+                    F.col("_members").cast("bigint").alias("duplicate_members"),
+                    F.col("_max").cast("bigint").alias("max_copies"))
 
 
 def unpivot_text(df: DataFrame, columns: list[str], value_name: str = "value") -> DataFrame:
@@ -80,14 +84,16 @@ def profile_columns(df: DataFrame, table_name: str, na_tokens: bool = False) ->
         F.sum("_n").alias("n_rows"), F.sum(F.when(F.col("_missing"), F.col("_n")).otherwise(0)).alias("n_missing"),
         F.count_if(~F.col("_missing")).alias("n_distinct"))
     type_map = F.create_map(*[x for k, v in types.items() for x in (F.lit(k), F.lit(v))])
-    n_rows = df.count()
+    # Every column sees every row, so each column's own total is the table's row count;
+    # an empty table has no per-column rows and reports zeros.
     out = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string") \
         .join(per_col, "column_name", "left")
+    n_rows = F.coalesce("n_rows", F.lit(0))
+    n_missing = F.coalesce("n_missing", F.lit(0))
     return out.select(
         F.lit(table_name).alias("table_name"), "column_name", type_map[F.col("column_name")].alias("data_type"),
-        F.lit(n_rows).cast("bigint").alias("n_rows"), F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
-        (F.lit(100.0) * F.coalesce("n_missing", F.lit(0)) / F.lit(n_rows)).alias("missing_pct") if n_rows
-        else F.lit(0.0).alias("missing_pct"),
+        n_rows.cast("bigint").alias("n_rows"), n_missing.cast("bigint").alias("n_missing"),
+        F.coalesce(F.try_divide(F.lit(100.0) * n_missing, n_rows), F.lit(0.0)).alias("missing_pct"),
         F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
@@ -100,12 +106,13 @@ def approx_distinct_columns(df: DataFrame, table_name: str, rsd: float = 0.01) -
     Values are compared through their text form, which is exact for the
     numeric, date and text types of the raw tables.
     """
-    n_rows = df.count()
     long = unpivot_text(df, df.columns)
-    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_approx"))
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_approx"),
+                                          F.count(F.lit(1)).alias("n_rows"))
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
     out = names.join(est, "column_name", "left")
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", F.lit(n_rows).cast("bigint").alias("n_rows"),
+    return out.select(F.lit(table_name).alias("table_name"), "column_name",
+                      F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                       F.coalesce("n_distinct_approx", F.lit(0)).cast("bigint").alias("n_distinct_approx"))
 
 
@@ -178,12 +185,10 @@ def key_audit(df: DataFrame, table_name: str, key_cols: list[str]) -> DataFrame:
     k = per_key.agg(F.count(F.lit(1)).alias("n_distinct_keys"), F.count_if(F.col("_n") > 1).alias("n_repeated_keys"))
     c = variants.agg(F.count_if(F.col("_v") > 1).alias("n_conflicting_keys"))
     t = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(any_null).alias("n_null_keys"))
-    a, b, d = t.collect()[0], k.collect()[0], c.collect()[0]
-    return df.sparkSession.createDataFrame(
-        [(table_name, ",".join(key_cols), a["n_rows"], a["n_null_keys"], b["n_distinct_keys"],
-          b["n_repeated_keys"], d["n_conflicting_keys"])],
-        "table_name string, key_columns string, n_rows bigint, n_null_keys bigint, n_distinct_keys bigint, "
-        "n_repeated_keys bigint, n_conflicting_keys bigint")
+    j = _side_by_side(t, k, c)
+    return j.select(F.lit(table_name).alias("table_name"), F.lit(",".join(key_cols)).alias("key_columns"),
+                    *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in
+                      ("n_rows", "n_null_keys", "n_distinct_keys", "n_repeated_keys", "n_conflicting_keys")])
 
 
 def attribute_conflicts(df: DataFrame, entity_col: str, member_col: str, attributes: list[str]) -> DataFrame:
