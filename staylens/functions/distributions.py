@@ -137,6 +137,14 @@ def t_ppf(q: float, dof: float) -> float:
 def t_quantile(q: float):
     """A pandas UDF mapping degrees of freedom to the t quantile at ``q``."""
 
+    from pyspark.sql import SparkSession
+
+    from staylens.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
     @F.pandas_udf(T.DoubleType())
     def _tq(dof: pd.Series) -> pd.Series:
         return dof.map(lambda d: t_ppf(q, float(d)) if pd.notna(d) and d > 0 else None).astype("float64")

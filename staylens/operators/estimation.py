@@ -91,6 +91,9 @@ def poisson_draw(lam: pd.Series, u: pd.Series) -> pd.Series:
 def bootstrap_median_ci(df: DataFrame, group_col: str, value_col: str, replicates: int = 1000,
                         confidence: float = 0.95, seed: int = 42) -> DataFrame:
     """Per group: n, exact median and the bootstrap percentile interval of the median."""
+    from staylens.session import ship_package
+
+    ship_package(df.sparkSession)
     v = df.where(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).cast("double").alias("x"))
     counts = v.groupBy(group_col, "x").agg(F.count(F.lit(1)).alias("c"))
     reps = counts.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(replicates))))

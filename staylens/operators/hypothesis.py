@@ -168,6 +168,9 @@ def normality(df: DataFrame, group_cols: list[str], value_col: str, key_col: str
     """
     from pyspark.sql import Window
 
+    from staylens.session import ship_package
+
+    ship_package(df.sparkSession)
     d = df.where(F.col(value_col).isNotNull())
     sizes = d.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_total"))
     w = Window.partitionBy(*group_cols).orderBy(F.xxhash64(F.lit(seed), F.col(key_col)), F.col(key_col))

@@ -133,6 +133,9 @@ def explain(rows: DataFrame, key: str, features: list[str], trees: list[Tree]) -
     """Long table (key, feature, feature_value, contribution, base_value, prediction) via mapInPandas."""
     import pandas as pd
 
+    from staylens.session import ship_package
+
+    ship_package(rows.sparkSession)
     base = float(sum(t.weight * t.expected() for t in trees))
     schema = (f"{key} bigint, feature string, feature_value double, contribution double, "
               "base_value double, prediction double")

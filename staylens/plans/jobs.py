@@ -101,9 +101,11 @@ def analyse(spark: SparkSession, warehouse: str, out: str) -> None:
         E.bootstrap_median_ci(priced, "room_type", "price").select("room_type", "ci_median_lower", "ci_median_upper"),
         "room_type")
     write_csv(ci, f"{out}/ci_by_room_type", round_digits=2)
-    corr = E.spearman_matrix(priced, "listing_id", ["price", "accommodates", "bedrooms", "bathrooms",
-                                                    "minimum_nights", "review_scores_rating"])
-    write_csv(corr.groupBy("variable_1").pivot("variable_2").agg(F.first("rho")), f"{out}/correlation_matrix")
+    names = ["price", "accommodates", "bedrooms", "bathrooms", "minimum_nights", "review_scores_rating"]
+    corr = E.spearman_matrix(priced, "listing_id", names)
+    order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("variable_1"))
+    matrix = corr.groupBy("variable_1").pivot("variable_2", names).agg(F.first("rho"))
+    write_csv(matrix.orderBy(order).withColumnRenamed("variable_1", "variable"), f"{out}/correlation_matrix")
     design = RP.design_of(fact)
     fit = R.ols(design)
     spark_rows = {

@@ -50,3 +50,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers before a pandas UDF runs.
+
+    On a cluster the package is deployed with the job (``--py-files`` or an
+    installed wheel).  In local mode the workers only see the driver's working
+    directory, so the package is zipped once per session and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="staylens-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "staylens"), "zip", os.path.dirname(pkg_dir), "staylens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
