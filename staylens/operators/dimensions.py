@@ -75,6 +75,20 @@ def date_flags(date_col: str, cfg: DatasetConfig = DEFAULT, with_year: bool = Tr
     return cols
 
 
+def listing_rows(clean: DataFrame) -> DataFrame:
+    """Fact-table rows without surrogate keys: one per distinct listing id, fact column names.
+
+    Keeps ``host_id`` and ``neighbourhood_cleansed`` so analyses that only
+    group by host or area can skip the key lookups (host keys map one-to-one
+    onto host ids, area keys onto matched area names).
+    """
+    rows = clean.dropDuplicates(["id"]).withColumnsRenamed({"id": "listing_id"}) \
+        .drop("price", "bathrooms") \
+        .withColumnsRenamed({"price_clean": "price", "bathrooms_filled": "bathrooms"})
+    keep = [c for c in FACT_COLUMNS if c not in ("host_key", "neighbourhood_key")]
+    return rows.select(*keep, "host_id", "neighbourhood_cleansed")
+
+
 def fact_listing(clean: DataFrame, hosts: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per distinct listing id, joined to its host and area keys.
 

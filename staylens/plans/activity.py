@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.functions import parsing as P
 from staylens.operators.amenities import amenity_flags, amenity_prevalence as _prevalence
 from staylens.operators.summaries import top_k
-from staylens.plans.common import calendar_nights, snapshot, star, valid_price
+from staylens.plans.common import calendar_nights, listings, snapshot, valid_price
 
 
 def _reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -87,20 +87,23 @@ def amenity_features(spark: SparkSession, base: str) -> DataFrame:
 
 def area_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per area: listings, hosts, reliable median price, parking share and calendar availability."""
+    from staylens.operators.dimensions import dim_neighbourhood
+
     snap = snapshot(spark, base)
-    st = star(spark, base)
-    fact = st.fact.where(F.col("neighbourhood_key").isNotNull())
+    areas = dim_neighbourhood(snap.neighbourhoods)
+    fact = listings(spark, base).join(areas.select(F.col("neighbourhood_name").alias("neighbourhood_cleansed"),
+                                                   "neighbourhood_key"), "neighbourhood_cleansed")
     flags = amenity_flags(snap.listings).select("listing_id", "has_parking")
     f = fact.join(flags, "listing_id", "left")
     priced = F.col("price").isNotNull() & ~F.col("price_is_sentinel")
     per_area = f.groupBy("neighbourhood_key").agg(
-        F.count(F.lit(1)).alias("n_listings"), F.count_distinct("host_key").alias("n_hosts"),
+        F.count(F.lit(1)).alias("n_listings"), F.count_distinct("host_id").alias("n_hosts"),
         F.count_if(priced).alias("n_priced"), F.median(F.when(priced, F.col("price"))).alias("_median"),
         F.avg(F.coalesce(F.col("has_parking"), F.lit(False)).cast("double")).alias("parking_share"))
     nights = calendar_nights(snap.calendar).join(fact.select("listing_id", "neighbourhood_key"), "listing_id")
     avail = nights.groupBy("neighbourhood_key").agg(
         (F.lit(100.0) * F.avg((F.col("available") == "t").cast("double"))).alias("pct_available"))
-    out = st.dim_neighbourhood.join(per_area, "neighbourhood_key", "left").join(avail, "neighbourhood_key", "left")
+    out = areas.join(per_area, "neighbourhood_key", "left").join(avail, "neighbourhood_key", "left")
     n = F.coalesce("n_listings", F.lit(0)).cast("bigint")
     return out.select("neighbourhood_name", n.alias("n_listings"), F.coalesce("n_hosts", F.lit(0)).cast("bigint").alias("n_hosts"),
                       F.coalesce("n_priced", F.lit(0)).cast("bigint").alias("n_priced"),
@@ -110,8 +113,9 @@ def area_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_area_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate price deciles and quartiles per area (Greenwald-Khanna sketches)."""
-    st = star(spark, base)
-    f = valid_price(st.fact.join(st.dim_neighbourhood.select("neighbourhood_key", "neighbourhood_name"), "neighbourhood_key"))
+    from staylens.plans.common import listings_with_area
+
+    f = valid_price(listings_with_area(spark, base))
     q = f.groupBy("neighbourhood_name").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("price", [0.1, 0.25, 0.5, 0.75, 0.9], 10000).alias("_q"))
     return q.select("neighbourhood_name", F.col("n").cast("bigint"),

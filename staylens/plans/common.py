@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT, DatasetConfig
-from staylens.operators.dimensions import StarSchema, build_star_schema
+from staylens.operators.cleaning import clean_listings
+from staylens.operators.dimensions import StarSchema, build_star_schema, dim_neighbourhood, listing_rows
 from staylens.sources.tables import Snapshot
 
 
@@ -38,3 +39,16 @@ def fact_with_area(st: StarSchema) -> DataFrame:
     """Fact rows matched to an area, with the area name."""
     return st.fact.join(st.dim_neighbourhood.select("neighbourhood_key", "neighbourhood_name"),
                         "neighbourhood_key", "inner")
+
+
+def listings(spark: SparkSession, base: str, cfg: DatasetConfig = DEFAULT) -> DataFrame:
+    """The fact table's rows (one per distinct listing id) without surrogate keys."""
+    return listing_rows(clean_listings(Snapshot(spark, base).listings, cfg))
+
+
+def listings_with_area(spark: SparkSession, base: str, cfg: DatasetConfig = DEFAULT) -> DataFrame:
+    """Listing rows whose area name matches the lookup exactly, with the area key and name."""
+    areas = dim_neighbourhood(Snapshot(spark, base).neighbourhoods)
+    return listings(spark, base, cfg).join(
+        areas.select(F.col("neighbourhood_name").alias("neighbourhood_cleansed"), "neighbourhood_key",
+                     "neighbourhood_name"), "neighbourhood_cleansed", "inner")

@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import estimation as E
-from staylens.plans.common import star, valid_price
+from staylens.plans.common import listings, valid_price
 
 CORRELATION_COLUMNS = ["price", "accommodates", "bedrooms", "bathrooms", "minimum_nights", "review_scores_rating"]
 
 
 def price_intervals_by_room_type(spark: SparkSession, base: str) -> DataFrame:
     """Mean price with its 95% t interval, and the median, per room type."""
-    r = E.mean_ci(valid_price(star(spark, base).fact), "room_type", "price", 0.95)
+    r = E.mean_ci(valid_price(listings(spark, base)), "room_type", "price", 0.95)
     return r.select("room_type", "n", F.col("mean").alias("mean_price"), F.col("ci_lower").alias("ci_mean_lower"),
                     F.col("ci_upper").alias("ci_mean_upper"), F.col("median").alias("median_price"))
 
 
 def bootstrap_median_ci(spark: SparkSession, base: str) -> DataFrame:
     """Bootstrap 95% interval of the median price per room type from 1,000 resamples."""
-    r = E.bootstrap_median_ci(valid_price(star(spark, base).fact), "room_type", "price", 1000, 0.95, 42)
+    r = E.bootstrap_median_ci(valid_price(listings(spark, base)), "room_type", "price", 1000, 0.95, 42)
     return r.select("room_type", "n", F.col("median").alias("median_price"), "ci_median_lower", "ci_median_upper")
 
 
 def price_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Spearman matrix of price and five listing features on complete rows."""
-    return E.spearman_matrix(valid_price(star(spark, base).fact), "listing_id", CORRELATION_COLUMNS)
+    return E.spearman_matrix(valid_price(listings(spark, base)), "listing_id", CORRELATION_COLUMNS)

@@ -9,7 +9,7 @@ from staylens.config import DEFAULT
 from staylens.functions import parsing as P
 from staylens.operators import summaries as S
 from staylens.operators.dimensions import date_flags
-from staylens.plans.common import (calendar_nights, fact_with_area, ordinary_price, snapshot, star,
+from staylens.plans.common import (calendar_nights, listings, listings_with_area, ordinary_price, snapshot, star,
                                    valid_price)
 
 
@@ -25,7 +25,7 @@ def weekday_availability(spark: SparkSession, base: str) -> DataFrame:
 def rating_threshold_shares(spark: SparkSession, base: str) -> DataFrame:
     """Percent of rated listings at or above 4.8 and 4.5, and below 4.0."""
     r = F.col("review_scores_rating")
-    return S.threshold_shares(star(spark, base).fact, "review_scores_rating",
+    return S.threshold_shares(listings(spark, base), "review_scores_rating",
                               [("ge_4.8", r >= 4.8), ("ge_4.5", r >= 4.5), ("lt_4.0", r < 4.0)])
 
 
@@ -53,7 +53,7 @@ def weekend_availability_crosstab(spark: SparkSession, base: str) -> DataFrame:
 
 def reviews_price_density(spark: SparkSession, base: str) -> DataFrame:
     """2-D counts of log10 review count (quarter decades) against price (50-unit bins)."""
-    f = ordinary_price(star(spark, base).fact)
+    f = ordinary_price(listings(spark, base))
     f = f.where(F.col("review_scores_rating").isNotNull() & (F.col("number_of_reviews") >= 1))
     return (f.groupBy(F.floor(4 * F.log10(F.col("number_of_reviews").cast("double"))).cast("int").alias("x_bin"),
                       F.floor(F.col("price") / 50.0).cast("int").alias("y_bin"))
@@ -62,7 +62,7 @@ def reviews_price_density(spark: SparkSession, base: str) -> DataFrame:
 
 def price_skewness(spark: SparkSession, base: str) -> DataFrame:
     """Population and sample-adjusted skewness of price and of log price."""
-    f = valid_price(star(spark, base).fact).where(F.col("price") > 0)
+    f = valid_price(listings(spark, base)).where(F.col("price") > 0)
     long = f.select(F.explode(F.array(
         F.struct(F.lit("price").alias("series"), F.col("price").alias("x")),
         F.struct(F.lit("log_price").alias("series"), F.log(F.col("price")).alias("x")))).alias("s")).select("s.*")
@@ -77,12 +77,11 @@ def price_skewness(spark: SparkSession, base: str) -> DataFrame:
 
 def segment_means(spark: SparkSession, base: str) -> DataFrame:
     """Mean rating by superhost status and mean capacity per area, each with its overall mean."""
-    st = star(spark, base)
-    sup = st.fact.where(F.col("review_scores_rating").isNotNull()).select(
+    sup = listings(spark, base).where(F.col("review_scores_rating").isNotNull()).select(
         F.lit("superhost").alias("segment_type"),
         F.coalesce(F.col("host_is_superhost").cast("string"), F.lit("unknown")).alias("segment"),
         F.col("review_scores_rating").cast("double").alias("v"))
-    area = fact_with_area(st).select(F.lit("area").alias("segment_type"),
+    area = listings_with_area(spark, base).select(F.lit("area").alias("segment_type"),
                                      F.col("neighbourhood_name").alias("segment"),
                                      F.col("accommodates").cast("double").alias("v"))
     both = sup.unionByName(area)
@@ -95,12 +94,13 @@ def segment_means(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _host_counts(spark: SparkSession, base: str) -> DataFrame:
-    return S.count_by(star(spark, base).fact, "host_key")
+    """Listings per host; host keys map one-to-one onto non-null host ids."""
+    return S.count_by(listings(spark, base), "host_id")
 
 
 def host_concentration_curve(spark: SparkSession, base: str) -> DataFrame:
     """Hosts by portfolio size (descending) with the cumulative percent of listings held."""
-    return S.concentration_curve(_host_counts(spark, base), "host_key") \
+    return S.concentration_curve(S.count_by(star(spark, base).fact, "host_key"), "host_key") \
         .select("host_key", "host_rank", "n_listings", "cum_listings", "cum_pct")
 
 
@@ -125,16 +125,16 @@ def top_hosts(spark: SparkSession, base: str) -> DataFrame:
 
 def room_type_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, median and mean of ordinary prices per room type, with the overall median."""
-    s = S.group_summary(ordinary_price(star(spark, base).fact), "room_type", "price")
+    s = S.group_summary(ordinary_price(listings(spark, base)), "room_type", "price")
     return s.select("room_type", F.col("n").cast("bigint"), F.col("median_value").alias("median_price"),
                     F.col("mean_value").alias("mean_price"), "overall_median")
 
 
 def distribution_histograms(spark: SparkSession, base: str) -> DataFrame:
     """Histograms of ordinary price (60 bins), host portfolio size (50) and review score (40)."""
-    fact = star(spark, base).fact
+    fact = listings(spark, base)
     price = ordinary_price(fact).select(F.lit("price").alias("series"), F.col("price").alias("x"))
-    hosts = S.count_by(fact, "host_key").select(F.lit("host_portfolio").alias("series"),
+    hosts = S.count_by(fact, "host_id").select(F.lit("host_portfolio").alias("series"),
                                                 F.col("n_listings").cast("double").alias("x"))
     score = fact.select(F.lit("review_score").alias("series"), F.col("review_scores_rating").alias("x"))
     return S.histogram(price.unionByName(hosts).unionByName(score), "series", "x",
@@ -143,18 +143,18 @@ def distribution_histograms(spark: SparkSession, base: str) -> DataFrame:
 
 def room_type_box_stats(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot statistics of ordinary prices per room type, ordered by median."""
-    b = S.box_stats(ordinary_price(star(spark, base).fact), "room_type", "price")
+    b = S.box_stats(ordinary_price(listings(spark, base)), "room_type", "price")
     return b.select("room_type", F.col("n").cast("bigint"), "q1", "median", "q3", "iqr", "whisker_low",
                     "whisker_high", F.col("n_outliers").cast("bigint"), F.col("plot_order").cast("int"))
 
 
 def area_price_medians(spark: SparkSession, base: str) -> DataFrame:
     """Priced listings and median price per area; the median hidden below 10 listings."""
-    return _area_medians(star(spark, base))
+    return _area_medians(spark, base)
 
 
-def _area_medians(st) -> DataFrame:
-    priced = valid_price(fact_with_area(st))
+def _area_medians(spark: SparkSession, base: str) -> DataFrame:
+    priced = valid_price(listings_with_area(spark, base))
     m = priced.groupBy("neighbourhood_name").agg(F.count(F.lit(1)).alias("n_listings"),
                                                  F.median("price").alias("median_price"))
     reliable = F.col("n_listings") >= DEFAULT.reliable_min_listings
@@ -164,7 +164,7 @@ def _area_medians(st) -> DataFrame:
 
 def top_areas_by_median(spark: SparkSession, base: str) -> DataFrame:
     """The five reliable areas with the highest median price."""
-    m = _area_medians(star(spark, base)).where(F.col("reliable"))
+    m = _area_medians(spark, base).where(F.col("reliable"))
     top = S.top_k(m, 5, [F.col("median_price").desc(), F.col("neighbourhood_name").asc()], "area_rank")
     return top.select(F.col("area_rank").cast("int"), "neighbourhood_name", "n_listings", "median_price")
 
@@ -172,7 +172,7 @@ def top_areas_by_median(spark: SparkSession, base: str) -> DataFrame:
 def boundary_stats(spark: SparkSession, base: str) -> DataFrame:
     """Every area polygon with its listing count and reliable median price (nulls when absent)."""
     shapes = snapshot(spark, base).neighbourhood_shapes
-    m = _area_medians(star(spark, base)).select(F.col("neighbourhood_name").alias("neighbourhood"),
+    m = _area_medians(spark, base).select(F.col("neighbourhood_name").alias("neighbourhood"),
                                                 "n_listings", "median_price_reliable")
     return shapes.join(m, "neighbourhood", "left").select("neighbourhood", "n_listings", "median_price_reliable",
                                                           "geometry")
@@ -193,17 +193,18 @@ def daily_availability(spark: SparkSession, base: str) -> DataFrame:
 
 def room_type_area_mix(spark: SparkSession, base: str) -> DataFrame:
     """Room-type counts and shares within each area."""
-    f = fact_with_area(star(spark, base))
+    f = listings_with_area(spark, base)
     c = f.groupBy("neighbourhood_name", "room_type").agg(F.count(F.lit(1)).alias("n"))
     return c.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("neighbourhood_name")))
 
 
 def host_area_spread(spark: SparkSession, base: str) -> DataFrame:
     """Per host: listings, distinct areas and the share of listings in the main area."""
-    st = star(spark, base)
-    f = st.fact.join(st.dim_neighbourhood.select("neighbourhood_key", "neighbourhood_name"),
-                     "neighbourhood_key", "left").where(F.col("host_key").isNotNull())
-    f = f.join(st.dim_host.select("host_key", "host_id"), "host_key")
+    snap = snapshot(spark, base)
+    from staylens.operators.dimensions import dim_neighbourhood
+    areas = dim_neighbourhood(snap.neighbourhoods).select(
+        F.col("neighbourhood_name").alias("neighbourhood_cleansed"), "neighbourhood_name")
+    f = listings(spark, base).where(F.col("host_id").isNotNull()).join(areas, "neighbourhood_cleansed", "left")
     per_area = f.groupBy("host_id", "neighbourhood_name").agg(F.count(F.lit(1)).alias("n"))
     name = F.col("neighbourhood_name")
     # Most rows first, then the smaller name: the minimum of (-n, name).

@@ -94,7 +94,8 @@ def analyse(spark: SparkSession, warehouse: str, out: str) -> None:
     calendar = read_stored(spark, warehouse, "calendar").withColumn(
         "available", F.when(F.col("available"), "t").when(~F.col("available"), "f"))
     out = out.rstrip("/")
-    write_json_document({"hypotheses": ST.suite(fact, areas, calendar), "normality": ST.normality_of(fact)},
+    with_area = fact.join(areas.select("neighbourhood_key", "neighbourhood_name"), "neighbourhood_key")
+    write_json_document({"hypotheses": ST.suite(with_area, fact, calendar), "normality": ST.normality_of(fact)},
                         f"{out}/hypothesis_test_results")
     priced = valid_price(fact)
     ci = E.mean_ci(priced, "room_type", "price").join(

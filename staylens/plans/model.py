@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import dimensions as D
+from staylens.operators.cleaning import clean_listings
 from staylens.plans.common import snapshot, star
 from staylens.sources.files import type_calendar
 
@@ -16,7 +17,7 @@ def dim_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_host(spark: SparkSession, base: str) -> DataFrame:
     """Host dimension: one row per host, each attribute its first non-null value by listing id."""
-    return star(spark, base).dim_host
+    return D.dim_host(clean_listings(snapshot(spark, base).listings))
 
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:

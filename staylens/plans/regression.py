@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import regression as R
-from staylens.plans.common import star, valid_price
+from staylens.plans.common import listings, valid_price
 
 NUMERIC = ["accommodates", "bedrooms", "bathrooms", "minimum_nights", "review_scores_rating"]
 FLAGS = ["host_is_superhost"]
 
 
 def _price_design(spark: SparkSession, base: str) -> R.Design:
-    return design_of(star(spark, base).fact)
+    return design_of(listings(spark, base))
 
 
 def design_of(fact: DataFrame) -> R.Design:

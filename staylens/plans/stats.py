@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions import parsing as P
 from staylens.operators import hypothesis as H
 from staylens.operators.ordering import value_ranks
-from staylens.plans.common import calendar_nights, fact_with_area, snapshot, star, valid_price
+from staylens.plans.common import calendar_nights, listings, listings_with_area, snapshot, valid_price
 
 ENTIRE, PRIVATE = "Entire home/apt", "Private room"
 
@@ -31,23 +31,23 @@ def _cohorts(fact: DataFrame) -> DataFrame:
 
 def compare_room_prices(spark: SparkSession, base: str) -> DataFrame:
     """Are entire homes priced above private rooms? One-sided Mann-Whitney U with d and r."""
-    return H.mann_whitney(_room_prices(star(spark, base).fact), "price", F.col("_first"), "greater")
+    return H.mann_whitney(_room_prices(listings(spark, base)), "price", F.col("_first"), "greater")
 
 
 def compare_host_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Do superhost listings score higher? One-sided Mann-Whitney U with Cohen's d."""
-    r = H.mann_whitney(_ratings(star(spark, base).fact), "review_scores_rating", F.col("_first"), "greater")
+    r = H.mann_whitney(_ratings(listings(spark, base)), "review_scores_rating", F.col("_first"), "greater")
     return r.select("n1", "n2", "median1", "median2", "u_statistic", "p_value", "cohens_d", "d_label")
 
 
 def compare_review_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Do prices differ between listings with more than ten reviews and the rest? Two-sided U test."""
-    return H.mann_whitney(_cohorts(star(spark, base).fact), "price", F.col("_first"), "two-sided")
+    return H.mann_whitney(_cohorts(listings(spark, base)), "price", F.col("_first"), "two-sided")
 
 
 def compare_areas(spark: SparkSession, base: str) -> DataFrame:
     """Do prices differ across areas with at least ten priced listings? Kruskal-Wallis and Levene."""
-    f = valid_price(fact_with_area(star(spark, base)))
+    f = valid_price(listings_with_area(spark, base))
     return H.kruskal_levene(f, "price", "neighbourhood_name", 10)
 
 
@@ -66,12 +66,11 @@ def compare_weekend_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
     """Headline results of the five tests, one row per hypothesis."""
-    st = star(spark, base)
-    return suite(st.fact, st.dim_neighbourhood, snapshot(spark, base).calendar)
+    return suite(listings_with_area(spark, base), listings(spark, base), snapshot(spark, base).calendar)
 
 
-def suite(fact: DataFrame, areas: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The five tests over a fact table, its area dimension and the calendar."""
+def suite(with_area: DataFrame, fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The five tests over fact rows (with and without a matched area name) and the calendar."""
 
     def mw(tag, frame, value, alt, effect, measure):
         r = H.mann_whitney(frame, value, F.col("_first"), alt)
@@ -84,7 +83,6 @@ def suite(fact: DataFrame, areas: DataFrame, calendar: DataFrame) -> DataFrame:
         mw("H2", _ratings(fact), "review_scores_rating", "greater", "cohens_d", "cohens_d"),
         mw("H3", _cohorts(fact), "price", "two-sided", "rank_biserial_r", "rank_biserial"),
     ]
-    with_area = fact.join(areas.select("neighbourhood_key", "neighbourhood_name"), "neighbourhood_key")
     kw = H.kruskal_levene(valid_price(with_area), "price", "neighbourhood_name", 10)
     parts.append(kw.select(F.lit("H4").alias("hypothesis"), F.col("h_statistic").alias("statistic"), "p_value",
                            "n_total", F.col("eta_squared").alias("effect_size"), F.lit("eta_squared").alias("effect_measure")))
@@ -97,7 +95,7 @@ def suite(fact: DataFrame, areas: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def normality_checks(spark: SparkSession, base: str) -> DataFrame:
     """Shapiro-Wilk per compared group (at most 5,000 values each)."""
-    return normality_of(star(spark, base).fact)
+    return normality_of(listings(spark, base))
 
 
 def normality_of(fact: DataFrame) -> DataFrame:
@@ -117,7 +115,7 @@ def normality_of(fact: DataFrame) -> DataFrame:
 
 def price_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Global tie-averaged ranks of valid listing prices."""
-    f = valid_price(star(spark, base).fact).select("listing_id", "price")
+    f = valid_price(listings(spark, base)).select("listing_id", "price")
     ranks = value_ranks(f, "price")
     return f.join(ranks, "price").select("listing_id", "price", F.col("n_ties").cast("bigint"),
                                          F.col("rank").alias("price_rank"))
