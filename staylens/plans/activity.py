@@ -205,3 +205,36 @@ def review_language_mix(spark: SparkSession, base: str) -> DataFrame:
     return g.select("month", F.col("n_reviews").cast("bigint"), *[F.col(f"n_{c}").cast("bigint") for c in classes],
                     (F.col("n_cjk") / F.col("n_reviews")).alias("cjk_share"),
                     (F.col("n_accented_latin") / F.col("n_reviews")).alias("accented_share"))
+
+
+TENURE_BANDS = ((0, 1, "<1y"), (1, 3, "1-3y"), (3, 5, "3-5y"), (5, 10, "5-10y"), (10, None, "10y+"))
+
+
+def host_tenure_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Listings, hosts and median valid price by host tenure band (years since host_since at the snapshot)."""
+    from staylens.config import DEFAULT
+
+    years = F.months_between(F.lit(DEFAULT.snapshot_date).cast("date"), F.col("host_since")) / 12.0
+    band = None
+    for lo, hi, label in TENURE_BANDS:
+        cond = years >= lo if hi is None else (years >= lo) & (years < hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    rows = listings(spark, base).withColumn("tenure_band", F.coalesce(band, F.lit("unknown")))
+    priced = F.col("price").isNotNull() & ~F.col("price_is_sentinel")
+    g = rows.groupBy("tenure_band").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.count_distinct("host_id").alias("n_hosts"),
+        F.median(F.when(priced, F.col("price"))).alias("median_price"),
+        F.avg("review_scores_rating").alias("mean_rating"))
+    return g.select("tenure_band", F.col("n_listings").cast("bigint"), F.col("n_hosts").cast("bigint"),
+                    "median_price", "mean_rating")
+
+
+def calendar_min_nights_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Listings whose calendar minimum stay changes across dates, with the distinct values and range."""
+    cal = calendar_nights(snapshot(spark, base).calendar)
+    g = cal.groupBy("listing_id").agg(F.count_distinct("minimum_nights").alias("n_values"),
+                                      F.min("minimum_nights").alias("min_nights"),
+                                      F.max("minimum_nights").alias("max_nights"),
+                                      F.count(F.lit(1)).alias("n_nights"))
+    return g.where(F.col("n_values") > 1).select("listing_id", F.col("n_values").cast("bigint"), "min_nights",
+                                                 "max_nights", F.col("n_nights").cast("bigint"))

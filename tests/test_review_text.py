@@ -34,3 +34,12 @@ def test_language_mix(spark, tmp_path):
     jan, feb = out[1], out[2]
     assert (jan.n_reviews, jan.n_plain, jan.n_cjk, jan.n_auto_note) == (3, 1, 1, 1)
     assert (feb.n_reviews, feb.n_accented_latin, feb.n_blank, feb.n_auto_note) == (4, 1, 2, 1)
+
+
+def test_calendar_min_nights_drift(spark, tmp_path):
+    rows = [(1, dt.date(2026, 3, 14), "t", None, None, 2, 30), (1, dt.date(2026, 3, 15), "t", None, None, 3, 30),
+            (1, dt.date(2026, 3, 15), "t", None, None, 3, 30), (2, dt.date(2026, 3, 14), "f", None, None, 1, 30)]
+    spark.createDataFrame(rows, "listing_id long, date date, available string, price string, adjusted_price string, "
+                                "minimum_nights long, maximum_nights long").write.parquet(str(tmp_path / "calendar.parquet"))
+    out = activity.calendar_min_nights_drift(spark, str(tmp_path)).collect()
+    assert [(r.listing_id, r.n_values, r.min_nights, r.max_nights, r.n_nights) for r in out] == [(1, 2, 2, 3, 2)]
