@@ -107,3 +107,64 @@ def test_room_price_test_on_real_rows(spark, folder):
     u = ranks[: len(a)].sum() - len(a) * (len(a) + 1) / 2
     assert (r.n1, r.n2) == (len(a), len(b)) and abs(r.u_statistic - u) < 1e-9
     assert r.median1 == pytest.approx(np.median(a)) and r.median2 == pytest.approx(np.median(b))
+
+
+def test_key_audit(spark, folder):
+    got = {r.table_name: r for r in quality.key_audit(spark, folder).collect()}
+    for table, keys in (("listings", ["id"]), ("calendar", ["listing_id", "date"]), ("reviews", ["id"])):
+        df = load(folder, table)
+        keyed = df.dropna(subset=keys)
+        sizes = keyed.groupby(keys).size()
+        variants = keyed.drop_duplicates().groupby(keys).size()
+        r = got[table]
+        assert (r.n_rows, r.n_null_keys) == (len(df), len(df) - len(keyed))
+        assert (r.n_distinct_keys, r.n_repeated_keys, r.n_conflicting_keys) == (
+            len(sizes), int((sizes > 1).sum()), int((variants > 1).sum()))
+
+
+def test_host_conflicts_and_collisions(spark, folder):
+    df = load(folder, "listings").drop_duplicates()
+    df = df[df.host_id.notna()]
+    got = {(r.host_id, r.attribute): r for r in quality.host_attribute_conflicts(spark, folder).collect()}
+    expected = {}
+    for a in ("host_name", "host_since", "host_location", "host_response_time", "host_response_rate",
+              "host_acceptance_rate", "host_is_superhost", "host_listings_count", "host_identity_verified"):
+        for h, g in df.groupby("host_id"):
+            nv, nn = g[a].dropna().nunique(), int(g[a].isna().sum())
+            if nv >= 2 or (nv >= 1 and nn >= 1):
+                expected[(h, a)] = (g.id.nunique(), nv, nn)
+    assert {k: (v.n_listings, v.n_values, v.n_null) for k, v in got.items()} == expected
+    pts = df.dropna(subset=["latitude", "longitude"])
+    groups = pts.groupby(["host_id", "latitude", "longitude"]).id.apply(lambda s: sorted(set(s)))
+    groups = groups[groups.map(len) >= 2]
+    got_c = {(r.host_id, r.latitude, r.longitude): list(r.listing_ids) for r in
+             quality.collision_groups(spark, folder).collect()}
+    assert got_c == groups.to_dict()
+
+
+def test_review_reconcile_and_spread(spark, folder):
+    lst = load(folder, "listings").drop_duplicates("id").set_index("id")
+    rev = load(folder, "reviews").drop_duplicates("id")
+    obs = rev.groupby("listing_id").agg(n=("id", "nunique"), first=("date", "min"), last=("date", "max"))
+    got = {r.listing_id: r for r in activity.review_count_reconcile(spark, folder).collect()}
+    assert set(got) == set(lst.index) | set(obs.index)
+    for lid, r in got.items():
+        if lid not in lst.index:
+            assert r.status == "no_listing"
+            continue
+        n = int(obs.n.get(lid, 0))
+        assert r.n_reviews == n
+        if lst.loc[lid, "number_of_reviews"] != n:
+            assert r.status == "count_mismatch"
+    areas = set(load(folder, "neighbourhoods").neighbourhood.dropna())
+    spread = {r.host_id: r for r in explore.host_area_spread(spark, folder).collect()}
+    for h, g in lst.reset_index().groupby("host_id"):
+        matched = g[g.neighbourhood_cleansed.isin(areas)]
+        r = spread[h]
+        assert r.n_listings == len(g) and r.n_areas == matched.neighbourhood_cleansed.nunique()
+        if len(matched):
+            counts = matched.neighbourhood_cleansed.value_counts()
+            best = sorted(counts[counts == counts.max()].index, key=lambda v: [ord(c) for c in v])[0]
+            assert r.main_area == best and abs(r.main_area_share - counts.max() / len(g)) < 1e-12
+        else:
+            assert r.main_area is None
