@@ -46,7 +46,6 @@ def shapiro_wilk(values) -> tuple[float | None, float | None]:
         ssumm2 = math.sqrt(summ2)
         rsn = 1.0 / math.sqrt(n)
         a1 = _poly(C1, rsn) - m[0] / ssumm2
-        a = -m / 1.0
         if n > 5:
             a2 = -m[1] / ssumm2 + _poly(C2, rsn)
             fac = math.sqrt((summ2 - 2.0 * m[0] ** 2 - 2.0 * m[1] ** 2) / (1.0 - 2.0 * a1 ** 2 - 2.0 * a2 ** 2))

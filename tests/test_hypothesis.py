@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -113,3 +115,22 @@ def test_shapiro_properties():
     assert shapiro_wilk([1.0, 1.0, 1.0]) == (None, None) and shapiro_wilk([1.0, 2.0]) == (None, None)
     w3, p3 = shapiro_wilk([1.0, 2.0, 3.0])
     assert abs(w3 - 1.0) < 1e-12 and abs(p3 - 1.0) < 1e-9
+
+
+def test_normality_caps_large_groups(spark):
+    rng = np.random.default_rng(9)
+    big = rng.lognormal(4, 0.6, 6000)
+    small = rng.normal(10, 2, 300)
+    rows = [("big", int(i), float(v)) for i, v in enumerate(big)] + [("small", int(i), float(v)) for i, v in enumerate(small)]
+    df = spark.createDataFrame(rows, "g string, k long, x double")
+    out = {r.g: r for r in H.normality(df, ["g"], "x", "k", max_n=5000).collect()}
+    assert (out["big"].n_total, out["big"].n_tested, out["big"].capped) == (6000, 5000, True)
+    assert abs(out["big"].shapiro_w - shapiro_wilk(big)[0]) < 0.01
+    assert (out["small"].n_tested, out["small"].capped) == (300, False)
+    assert out["small"].shapiro_w == pytest.approx(shapiro_wilk(small)[0])
+
+
+def test_shapiro_known_value():
+    # W and p of 1, 2, 3, 4, 5 as published for the reference implementation of Royston's algorithm
+    w, p = shapiro_wilk([1.0, 2.0, 3.0, 4.0, 5.0])
+    assert abs(w - 0.9867621) < 1e-6 and abs(p - 0.9671739) < 1e-6
