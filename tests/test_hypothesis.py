@@ -131,6 +131,6 @@ def test_normality_caps_large_groups(spark):
 
 
 def test_shapiro_known_value():
-    # W and p of 1, 2, 3, 4, 5 as published for the reference implementation of Royston's algorithm
+    # W and p of 1, 2, 3, 4, 5 as SciPy reports them for Royston's algorithm
     w, p = shapiro_wilk([1.0, 2.0, 3.0, 4.0, 5.0])
     assert abs(w - 0.9867621) < 1e-6 and abs(p - 0.9671739) < 1e-6
