@@ -23,6 +23,9 @@ def build_session(master: str | None = None, app_name: str = "staylens",
     builder = (builder
                .config("spark.driver.memory", os.environ.get("STAYLENS_DRIVER_MEMORY", "8g"))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.retainedJobs", "200")
+               .config("spark.ui.retainedStages", "200")
+               .config("spark.sql.ui.retainedExecutions", "50")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.shuffle.partitions", str(parts))
                .config("spark.sql.adaptive.enabled", "true")
