@@ -57,3 +57,12 @@ def write_json_document(sections: dict[str, DataFrame], path: str, tags: dict |
         doc = doc.withColumn(k, F.lit(v))
     doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
+
+
+def describe_tables(spark: SparkSession, warehouse: str, names: list[str]) -> DataFrame:
+    """One row per (table, column) of stored tables with the column type, for catalogue listings."""
+    rows = []
+    for n in names:
+        for f in read_stored(spark, warehouse, n).schema.fields:
+            rows.append((n, f.name, f.dataType.simpleString(), f.nullable))
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
