@@ -260,3 +260,14 @@ SELECT date, CAST(month(date) AS BIGINT) AS month, dayofweek(date) IN (0, 6) AS
        CASE WHEN COUNT(*) OVER w = 7 THEN AVG(100.0 * n_available / n_total) OVER w END AS rolling_7d
 FROM d WINDOW w AS (ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
 """
+
+
+def area_price_per_guest(spark: SparkSession, base: str) -> DataFrame:
+    """Median valid price per accommodated guest per area, for areas with at least 10 priced listings."""
+    priced = valid_price(listings_with_area(spark, base)).where(F.col("accommodates") > 0)
+    g = priced.groupBy("neighbourhood_name").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.median(F.col("price") / F.col("accommodates")).alias("median_price_per_guest"),
+        F.median("price").alias("median_price"))
+    return g.where(F.col("n_listings") >= DEFAULT.reliable_min_listings) \
+        .select("neighbourhood_name", F.col("n_listings").cast("bigint"), "median_price_per_guest", "median_price")

@@ -168,3 +168,22 @@ def test_review_reconcile_and_spread(spark, folder):
             assert r.main_area == best and abs(r.main_area_share - counts.max() / len(g)) < 1e-12
         else:
             assert r.main_area is None
+
+
+def test_area_price_per_guest(spark, folder):
+    raw = load(folder, "listings").drop_duplicates("id")
+    p = pd.to_numeric(raw["price"].str.replace(r"[$,]", "", regex=True), errors="coerce")
+    areas = set(load(folder, "neighbourhoods").neighbourhood.dropna())
+    ok = p.notna() & ((p - 9999).abs() > 0.09999001) & raw.neighbourhood_cleansed.isin(areas) & (raw.accommodates > 0)
+    d = raw[ok].assign(ppg=(p[ok] / raw[ok].accommodates))
+    exp = d.groupby("neighbourhood_cleansed").ppg.agg(["size", "median"])
+    exp = exp[exp["size"] >= 10]
+    got = {r.neighbourhood_name: r for r in explore.area_price_per_guest(spark, folder).collect()}
+    assert set(got) == set(exp.index)
+    for name, row in exp.iterrows():
+        assert got[name].n_listings == row["size"] and abs(got[name].median_price_per_guest - row["median"]) < 1e-9
+
+
+def test_area_price_per_guest_with_reliable_areas(spark, data_root):
+    # the larger folder has areas with at least ten priced listings
+    test_area_price_per_guest(spark, os.path.join(data_root, "sf0.1"))
