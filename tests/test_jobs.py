@@ -27,3 +27,16 @@ def test_stages_store_and_publish(spark, sf01, tmp_path):
     jobs.analyse(spark, wh, out)
     for name in ("hypothesis_test_results", "ci_by_room_type", "correlation_matrix", "regression_results"):
         assert any(f.startswith("part-") for f in os.listdir(os.path.join(out, name)))
+
+
+def test_predict_stage_keeps_predictions_and_models(spark, sf01, tmp_path):
+    wh, out = str(tmp_path / "wh"), str(tmp_path / "reports")
+    jobs.ingest(spark, sf01, wh)
+    jobs.model(spark, sf01, wh, DatasetConfig())
+    jobs.predict(spark, wh, out)
+    preds = read_stored(spark, wh, "cv_predictions")
+    n_rows = preds.where("model = 'ridge'").count()
+    assert preds.count() == 3 * n_rows and n_rows > 0
+    for name in ("ridge", "random_forest", "boosted_trees"):
+        assert os.path.isdir(os.path.join(wh, "models", name, "stages"))
+    assert any(f.startswith("part-") for f in os.listdir(os.path.join(out, "model_comparison")))
