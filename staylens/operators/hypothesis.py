@@ -159,12 +159,14 @@ def chi_square_2x2(df: DataFrame, row_flag: Column, col_flag: Column) -> DataFra
 
 
 def normality(df: DataFrame, group_cols: list[str], value_col: str, key_col: str,
-              max_n: int = 5000, seed: int = 42) -> DataFrame:
+              max_n: int = 5000, seed: int = 42, salts: int = 16) -> DataFrame:
     """Shapiro-Wilk per group on at most ``max_n`` values.
 
     Larger groups are sampled uniformly without replacement by ordering on a
-    seeded hash of the row key; the per-group limit is applied inside each
-    map task before the shuffle, so a huge group ships only ``max_n`` rows.
+    seeded hash of the row key.  The ranking is salted: each group's top
+    ``max_n`` are taken within ``salts`` slices first, so no single task sorts
+    a whole hot group, and the final ranking sees at most ``salts * max_n``
+    candidates per group.
     """
     from pyspark.sql import Window
 
@@ -173,9 +175,17 @@ def normality(df: DataFrame, group_cols: list[str], value_col: str, key_col: str
     ship_package(df.sparkSession)
     d = df.where(F.col(value_col).isNotNull())
     sizes = d.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_total"))
-    w = Window.partitionBy(*group_cols).orderBy(F.xxhash64(F.lit(seed), F.col(key_col)), F.col(key_col))
-    sample = d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_n) \
-        .select(*group_cols, F.col(value_col).cast("double").alias("x"))
+    # The seeded hash orders each group uniformly at random.  A group may hold a
+    # third of all rows, so the top max_n are first taken inside `salts` disjoint
+    # slices of each group (spread over many tasks), then among those candidates.
+    h = F.xxhash64(F.lit(seed), F.col(key_col))
+    keyed = d.select(*group_cols, key_col, F.col(value_col).cast("double").alias("x"), h.alias("_h"),
+                     F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key_col)), F.lit(salts)).alias("_salt"))
+    per_slice = Window.partitionBy(*group_cols, "_salt").orderBy("_h", key_col)
+    candidates = keyed.withColumn("_rn", F.row_number().over(per_slice)).where(F.col("_rn") <= max_n)
+    per_group = Window.partitionBy(*group_cols).orderBy("_h", key_col)
+    sample = candidates.withColumn("_rn", F.row_number().over(per_group)).where(F.col("_rn") <= max_n) \
+        .select(*group_cols, "x")
     out_schema = ", ".join([f"{g} string" for g in group_cols] + ["n_tested bigint", "shapiro_w double",
                                                                      "shapiro_p double"])
 

@@ -212,3 +212,22 @@ def collision_groups(df: DataFrame, group_cols: list[str], member_col: str) -> D
     g = d.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_listings"),
                                    F.array_sort(F.collect_list(member_col)).alias("listing_ids"))
     return g.where(F.col("n_listings") >= 2).select(*group_cols, F.col("n_listings").cast("bigint"), "listing_ids")
+
+
+def head_samples(df: DataFrame, table_name: str, order_cols: list[str], n: int = 3) -> DataFrame:
+    """First ``n`` non-null values of every column in ``order_cols`` order, as text, repeats kept.
+
+    A row-number limit per column is applied inside each map task before
+    the shuffle (a window group limit), so only ``n`` values per column and
+    task move, whatever the table size.
+    """
+    from pyspark.sql import Window
+
+    order = F.struct(*[F.col(c) for c in order_cols])
+    long = df.select(order.alias("_o"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value")) for c in df.columns
+    ])).alias("kv")).select("_o", "kv.column_name", "kv.value").where(F.col("value").isNotNull())
+    w = Window.partitionBy("column_name").orderBy("_o")
+    top = long.withColumn("sample_rank", F.row_number().over(w)).where(F.col("sample_rank") <= n)
+    return top.select(F.lit(table_name).alias("table_name"), "column_name", F.col("sample_rank").cast("int"),
+                      F.col("value").alias("sample_text"))

@@ -64,7 +64,11 @@ def profile(spark: SparkSession, source: str, out: str, cfg: DatasetConfig, csv:
         Q.profile_columns(df, t, na_tokens=t in ("listings", "neighbourhoods")) for t, df in tables.items()])
     dups = reduce(lambda a, b: a.unionByName(b), [
         Q.duplicate_summary(df).select(F.lit(t).alias("table_name"), "*") for t, df in tables.items()])
-    write_json_document({"profiles": profiles, "duplicates": dups, "rules": Q.validate_rules(tables["listings"])},
+    order = {"listings": ["id"], "calendar": ["listing_id", "date"], "reviews": ["id"],
+             "neighbourhoods": ["neighbourhood"]}
+    samples = reduce(lambda a, b: a.unionByName(b), [Q.head_samples(df, t, order[t]) for t, df in tables.items()])
+    write_json_document({"profiles": profiles, "samples": samples, "duplicates": dups,
+                         "rules": Q.validate_rules(tables["listings"])},
                         f"{out.rstrip('/')}/data_quality_report", {"city": cfg.city, "snapshot_date": cfg.snapshot_date})
 
 

@@ -37,3 +37,10 @@ def test_profile_counts_na_tokens(spark):
     df = spark.createDataFrame([("N/A",), ("x",), (None,), ("x",)], "s string")
     r = Q.profile_columns(df, "t", na_tokens=True).collect()[0]
     assert (r.n_rows, r.n_missing, r.n_distinct, r.missing_pct) == (4, 2, 1, 50.0)
+
+
+def test_head_samples_keep_repeats_in_key_order(spark):
+    df = spark.createDataFrame([(3, "c"), (1, None), (2, "b"), (4, "b"), (5, "a")], "k long, v string")
+    got = [(r.sample_rank, r.sample_text) for r in
+           Q.head_samples(df, "t", ["k"], 3).where("column_name = 'v'").orderBy("sample_rank").collect()]
+    assert got == [(1, "b"), (2, "c"), (3, "b")]
