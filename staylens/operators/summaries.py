@@ -141,14 +141,12 @@ def top_share(counts: DataFrame, size_col: str = "n_listings", fraction: float =
     sizes = counts.groupBy(size_col).agg(F.count(F.lit(1)).alias("_c"), F.sum(size_col).alias("_s"))
     sizes = running_total(sizes, size_col, "_c", out_col="_hosts_upto", descending=True,
                           weights={"_listings_upto": "_s"})
-    k = F.floor(F.lit(fraction) * F.col("n_hosts"))
-    per_block = sizes.select(size_col, "_c", "_hosts_upto", "_listings_upto")
-    # The one-row totals table is tiny; a window over the (bounded) distinct-size table carries it.
+    # Totals over the distinct-size table (one row per portfolio size, a bounded table).
     w = _all()
-    blk = per_block.withColumns({"n_hosts": F.sum("_c").over(w),
-                                 "n_units": F.sum(F.col(size_col) * F.col("_c")).over(w),
-                                 "n_single": F.sum(F.when(F.col(size_col) == 1, F.col("_c")).otherwise(0)).over(w)})
-    blk = blk.withColumn("k", k.cast("bigint"))
+    blk = sizes.select(size_col, "_c", "_hosts_upto", "_listings_upto").withColumns({
+        "n_hosts": F.sum("_c").over(w), "n_units": F.sum(F.col(size_col) * F.col("_c")).over(w),
+        "n_single": F.sum(F.when(F.col(size_col) == 1, F.col("_c")).otherwise(0)).over(w)})
+    blk = blk.withColumn("k", F.floor(F.lit(fraction) * F.col("n_hosts")).cast("bigint"))
     hosts_before = F.col("_hosts_upto") - F.col("_c")
     in_block = (hosts_before < F.col("k")) & (F.col("k") <= F.col("_hosts_upto"))
     at_k = (F.col("_listings_upto") - F.col(size_col) * F.col("_c")) + F.col(size_col) * (F.col("k") - hosts_before)
