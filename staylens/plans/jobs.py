@@ -102,7 +102,9 @@ def analyse(spark: SparkSession, warehouse: str, out: str) -> None:
     write_json_document({"hypotheses": ST.suite(with_area, fact, calendar), "normality": ST.normality_of(fact)},
                         f"{out}/hypothesis_test_results")
     priced = valid_price(fact)
-    ci = E.mean_ci(priced, "room_type", "price").join(
+    ci = E.mean_ci(priced, "room_type", "price").select(
+        "room_type", "n", F.col("mean").alias("mean_price"), F.col("ci_lower").alias("ci_mean_lower"),
+        F.col("ci_upper").alias("ci_mean_upper"), F.col("median").alias("median_price")).join(
         E.bootstrap_median_ci(priced, "room_type", "price").select("room_type", "ci_median_lower", "ci_median_upper"),
         "room_type")
     write_csv(ci, f"{out}/ci_by_room_type", round_digits=2)
