@@ -1,12 +1,13 @@
 """Interval estimates and rank correlations.
 
-The bootstrap works on one row per distinct value and its count: a
-resample of n rows drawn with replacement is approximated by giving each
-value a Poisson(count) weight (the Poisson bootstrap), drawn from a hash of
-(seed, group, value, replicate) so every task can recompute it.  The
+The bootstrap of a large group works on one row per distinct value and its
+count: a resample of n rows drawn with replacement is approximated by giving
+each value a Poisson(count) weight (the Poisson bootstrap), drawn from a hash
+of (seed, group, value, replicate) so every task can recompute it.  The
 resample median is then a weighted percentile.  Work grows with distinct
 values x replicates, not rows x replicates, and a group holding a third of
-all rows is no heavier than any other.
+all rows is no heavier than any other.  Small groups, where the varying
+resample size of the Poisson scheme matters most, are resampled exactly.
 """
 
 from __future__ import annotations
@@ -89,22 +90,43 @@ def poisson_draw(lam: pd.Series, u: pd.Series) -> pd.Series:
 
 
 def bootstrap_median_ci(df: DataFrame, group_col: str, value_col: str, replicates: int = 1000,
-                        confidence: float = 0.95, seed: int = 42) -> DataFrame:
-    """Per group: n, exact median and the bootstrap percentile interval of the median."""
+                        confidence: float = 0.95, seed: int = 42, exact_max_n: int = 500) -> DataFrame:
+    """Per group: n, exact median and the bootstrap percentile interval of the median.
+
+    Groups of at most ``exact_max_n`` rows are resampled exactly: n hashed
+    draws with replacement per replicate (at most ``exact_max_n`` x replicates
+    rows).  Larger groups use Poisson(count) weights per distinct value.
+    """
     from staylens.session import ship_package
 
     ship_package(df.sparkSession)
     v = df.where(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).cast("double").alias("x"))
-    counts = v.groupBy(group_col, "x").agg(F.count(F.lit(1)).alias("c"))
+    sizes = v.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.median("x").alias("median"))
+    large = sizes.where(F.col("n") > exact_max_n).select(group_col)
+    small = sizes.where(F.col("n") <= exact_max_n).select(group_col, "n")
+
+    # Poisson bootstrap over distinct values of the large groups.
+    counts = v.join(large, group_col, "left_semi").groupBy(group_col, "x").agg(F.count(F.lit(1)).alias("c"))
     reps = counts.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     h = F.xxhash64(F.lit(seed), F.col(group_col), F.col("x"), F.col("b"))
     u = ((F.abs(h) % F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
     reps = reps.withColumn("w", poisson_draw(F.col("c").cast("double"), u))
-    medians = reps.groupBy(group_col, "b").agg(F.percentile("x", F.lit(0.5), F.col("w")).alias("m"))
+    poisson = reps.groupBy(group_col, "b").agg(F.percentile("x", F.lit(0.5), F.col("w")).alias("m"))
+
+    # Exact resampling of the small groups: values numbered 1..n (equal values are
+    # interchangeable, so the order among ties does not matter), n draws per replicate.
+    numbered = v.join(small.select(group_col), group_col, "left_semi").withColumn(
+        "idx", F.row_number().over(Window.partitionBy(group_col).orderBy("x")))
+    draws = small.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(replicates)))) \
+        .withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col(group_col), F.col("b"), F.col("j")), F.col("n")) + 1
+    draws = draws.select(group_col, "b", pick.cast("int").alias("idx"))
+    exact = draws.join(numbered, [group_col, "idx"]).groupBy(group_col, "b").agg(F.median("x").alias("m"))
+
+    medians = poisson.unionByName(exact)
     lo, hi = (1 - confidence) / 2, 1 - (1 - confidence) / 2
     ci = medians.groupBy(group_col).agg(F.percentile("m", [lo, hi]).alias("_ci"))
-    point = v.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.median("x").alias("median"))
-    out = point.join(ci, group_col, "left")
+    out = sizes.join(ci, group_col, "left")
     return out.select(group_col, F.col("n").cast("bigint"), "median",
                       F.least(F.col("_ci")[0], F.col("_ci")[1]).alias("ci_median_lower"),
                       F.greatest(F.col("_ci")[0], F.col("_ci")[1]).alias("ci_median_upper"))

@@ -41,3 +41,17 @@ def test_mean_interval(spark):
     r = E.mean_ci(spark.createDataFrame(pd.DataFrame({"g": "a", "x": x})), "g", "x").collect()[0]
     half = 2.7764451051977987 * x.std(ddof=1) / np.sqrt(5)
     assert abs(r.ci_lower - (x.mean() - half)) < 1e-9 and r.median == 3.0
+
+
+def test_bootstrap_both_paths_agree_with_exact_resampling(spark):
+    rng = np.random.default_rng(10)
+    small = np.round(rng.lognormal(4.5, 0.4, 60))
+    large = np.round(rng.lognormal(5, 0.5, 900))
+    pdf = pd.concat([pd.DataFrame({"g": "small", "x": small}), pd.DataFrame({"g": "large", "x": large})])
+    out = {r.g: r for r in E.bootstrap_median_ci(spark.createDataFrame(pdf), "g", "x", 1000, 0.95, 42).collect()}
+    for name, x in (("small", small), ("large", large)):
+        meds = np.median(rng.choice(x, size=(4000, len(x)), replace=True), axis=1)
+        lo, hi = np.percentile(meds, [2.5, 97.5])
+        r = out[name]
+        assert r.n == len(x) and r.median == float(np.median(x))
+        assert abs(r.ci_median_lower / lo - 1) < 0.05 and abs(r.ci_median_upper / hi - 1) < 0.05
