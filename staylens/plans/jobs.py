@@ -67,7 +67,9 @@ def profile(spark: SparkSession, source: str, out: str, cfg: DatasetConfig, csv:
     order = {"listings": ["id"], "calendar": ["listing_id", "date"], "reviews": ["id"],
              "neighbourhoods": ["neighbourhood"]}
     samples = reduce(lambda a, b: a.unionByName(b), [Q.head_samples(df, t, order[t]) for t, df in tables.items()])
-    write_json_document({"profiles": profiles, "samples": samples, "duplicates": dups,
+    table_sizes = profiles.groupBy("table_name").agg(F.max("n_rows").alias("n_rows"),
+                                                     F.count(F.lit(1)).alias("n_columns"))
+    write_json_document({"tables": table_sizes, "profiles": profiles, "samples": samples, "duplicates": dups,
                          "rules": Q.validate_rules(tables["listings"])},
                         f"{out.rstrip('/')}/data_quality_report", {"city": cfg.city, "snapshot_date": cfg.snapshot_date})
 

@@ -16,6 +16,9 @@ def test_stages_store_and_publish(spark, sf01, tmp_path):
     report_dir = os.path.join(out, "data_quality_report")
     doc = json.loads(open(os.path.join(report_dir, [f for f in os.listdir(report_dir) if f.endswith(".json")][0])).read())
     assert doc["city"] == "Varnholm" and len(doc["profiles"]) == 94 and len(doc["rules"]) == 4
+    sizes = {t["table_name"]: (t["n_rows"], t["n_columns"]) for t in doc["tables"]}
+    assert sizes["listings"] == (read_table(spark, sf01, "listings").count(), 79)
+    assert len(doc["samples"]) > 0
     model = jobs.model(spark, sf01, wh, DatasetConfig())
     fact = read_stored(spark, wh, "fact_listing")
     assert model["fact_listing"] == fact.count() == read_table(spark, sf01, "listings").select("id").distinct().count()
