@@ -28,7 +28,7 @@ TRAINING_CHARS = 1_500_000
 CACHED_WORDS = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+_STEP = 0xD6E8FEB86659FD93
 
 
 def _coded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,20 +38,25 @@ def _coded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.uint64), sizes
 
 
-def _ngrams(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """For each character but the opening marks, hashes of the n-grams of 1 to ORDER characters that end there.
+def _ngrams(codes: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """N-grams of 1 to ORDER characters that end at each character but the opening marks, and their contexts.
 
-    An n-gram that would reach over its word's opening mark is 0.
+    Both are hashes; a context is an n-gram without its last character.  An n-gram that would reach over its
+    word's opening mark is 0, and so is its context.
     """
     depth = np.concatenate([np.arange(n + 1) for n in sizes]) if len(sizes) else np.empty(0, int)
     at = np.flatnonzero(depth)
-    out, h = [], np.zeros(len(at), np.uint64)
-    power = np.uint64(1)
+    depth, grams, contexts = depth[at], [], []
+    gram, context, power, before = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64), 1, 0
     for k in range(ORDER):
-        h = h + (codes[np.maximum(at - k, 0)] + np.uint64(1)) * power
-        power = np.uint64((int(power) * int(_STEP)) % 2**64)
-        out.append(np.where(depth[at] >= k, mix(h, k), np.uint64(0)))
-    return out
+        letter = codes[np.maximum(at - k, 0)] + np.uint64(1)
+        gram = gram + letter * np.uint64(power)
+        if k:
+            context = context + letter * np.uint64(before)
+        grams.append(np.where(depth >= k, mix(gram, k), np.uint64(0)))
+        contexts.append(np.where(depth >= k, mix(context, k), np.uint64(0)))
+        power, before = power * _STEP % 2**64, power
+    return grams, contexts
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,40 +74,27 @@ class CharacterModel:
     weights: list[np.ndarray]
     unseen: float
 
-    def log2(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Log probability of each word, with its closing mark."""
-        grams = _ngrams(codes, sizes)
-        before = _contexts(codes, sizes)
-        total, open_ = np.zeros(len(grams[0])), np.ones(len(grams[0]), bool)
+    def log2(self, grams: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
+        """Log probability of each character after what stands before it in its word."""
+        total, live = np.zeros(len(grams[0])), np.arange(len(grams[0]))
         for k in range(ORDER - 1, -1, -1):
-            live = np.flatnonzero(open_ & (grams[k] != 0))
+            inside = grams[k][live] != 0
             place, known = _find(self.grams[k], grams[k][live])
+            known &= inside
             total[live[known]] += self.logs[k][place[known]]
-            open_[live[known]] = False
             if k:
-                missed = live[~known]
-                place, known = _find(self.contexts[k], before[k][missed])
-                total[missed[known]] += self.weights[k][place[known]]
-        total[open_] += self.unseen
-        return np.add.reduceat(total, np.cumsum(sizes) - sizes) if len(sizes) else total
-
-
-def _contexts(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """For each n-gram of _ngrams, the hash of all but its last character."""
-    depth = np.concatenate([np.arange(n + 1) for n in sizes]) if len(sizes) else np.empty(0, int)
-    at = np.flatnonzero(depth)
-    out, h, power = [np.zeros(len(at), np.uint64)], np.zeros(len(at), np.uint64), np.uint64(1)
-    for k in range(1, ORDER):
-        h = h + (codes[np.maximum(at - k, 0)] + np.uint64(1)) * power
-        power = np.uint64((int(power) * int(_STEP)) % 2**64)
-        out.append(np.where(depth[at] >= k, mix(h, k), np.uint64(0)))
-    return out
+                place, seen = _find(self.contexts[k], contexts[k][live])
+                seen &= inside & ~known
+                total[live[seen]] += self.weights[k][place[seen]]
+            live = live[~known]
+        total[live] += self.unseen
+        return total
 
 
 def train(words: dict[str, int]) -> CharacterModel:
     """Fit one language's model to its words and their counts."""
     codes, sizes = _coded(list(words))
-    grams, before = _ngrams(codes, sizes), _contexts(codes, sizes)
+    grams, before = _ngrams(codes, sizes)
     times = np.repeat(np.array(list(words.values()), float), sizes)
     # Raw counts for the longest n-grams and those that open a word; else the number of characters before them.
     tables, parents, rests, counts = [], [], [], []
@@ -150,8 +142,16 @@ class LanguageModels:
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log probabilities, one row for each word and one column for each language."""
-        coded = _coded(words)
-        return np.stack([m.log2(*coded) for m in self.models], axis=1)
+        codes, sizes = _coded(words)
+        grams, contexts = _ngrams(codes, sizes)
+        longest = grams[0]
+        for k in range(1, ORDER):
+            longest = np.where(grams[k] != 0, grams[k], longest)
+        # Characters with the same history have the same probability: each is looked up once.
+        _, first, where = np.unique(longest, return_index=True, return_inverse=True)
+        grams, contexts = [g[first] for g in grams], [c[first] for c in contexts]
+        starts = np.cumsum(sizes) - sizes
+        return np.stack([np.add.reduceat(m.log2(grams, contexts)[where], starts) for m in self.models], axis=1)
 
 
 def _has_letter(word: str) -> bool:

@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontaminate, language, neardup, packing, repetition, secrets
+from staylens.llm import (
+    decontaminate, language, linktrust, neardup, packing, pseudonyms, repetition, secrets, unigram, warc,
+)
+
+
+#: Hosts and paths whose pages are always taken or left.
+URL_RULES = [linktrust.Rule.parse(verdict, rule) for verdict, rule in (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+    ("block", "net/fr/"))]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +57,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer, length=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read the archives back and report each page's record."""
+    records = warc.read_archives(warc.write_archives(_table(spark, folder, "pages")))
+    header = F.col("headers")
+    revisit = F.col("type") == "revisit"
+    return records.select(
+        header["Page-ID"].cast("long").alias("page_id"),
+        F.when(revisit, header["Payload-Length"].cast("long")).otherwise(F.length("payload").cast("long"))
+        .alias("payload_bytes"), "payload_digest", F.col("type").alias("record_type"),
+        header["Refers-To-Page-ID"].cast("long").alias("refers_to"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return unigram.count_tokens(_table(spark, folder, "documents"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by URL rules and by the trust that links pass on."""
+    return linktrust.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal values replaced; the key comes from PSEUDONYM_KEY where that is set."""
+    return pseudonyms.pseudonymize_texts(_table(spark, folder, "documents"),
+                                         os.environ.get("PSEUDONYM_KEY", "not a secret"))

@@ -3,22 +3,16 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from staylens.llm.language import _coded, identify, learn, train
+from staylens.llm.language import LanguageModels, identify, learn, train
 
 
-def test_next_characters_sum_to_one():
-    model = train({"abab": 3, "abc": 2, "cab": 1, "b": 5, "bca": 1, "ca": 2, "aab": 1})
-
-    def p(word):  # of the word without its closing mark: all that can follow, and nothing else
-        return 2.0 ** model.log2(*_coded([word]))[0]
-
-    # Closed words of up to 12 letters hold nearly all probability, with one unseen letter as the rest.
-    mass, opened = p(""), {"": None}
-    words = [""]
-    for _ in range(7):
+def test_word_probabilities_sum_to_one():
+    models = LanguageModels(["x"], [train({"abab": 3, "abc": 2, "cab": 1, "b": 5, "bca": 1, "ca": 2, "aab": 1})], [0])
+    words, mass = [""], 2.0 ** models.words([""])[0, 0]
+    for _ in range(7):  # z stands for all letters that were never seen
         words = [w + c for w in words for c in "abcz"]
-        mass += sum(2.0 ** model.log2(*_coded(words)))
-    assert opened and 0.9 < mass <= 1.0001
+        mass += (2.0 ** models.words(words)).sum()
+    assert 0.97 < mass <= 1.0001
 
 
 def test_held_out_accuracy_and_rejection(spark):
