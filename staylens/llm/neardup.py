@@ -34,6 +34,8 @@ BAND = 4
 MANTISSA_BITS = 10
 #: Classes compared in one task; a larger canopy is split into pairs of blocks of half this size.
 BLOCK = 1000
+#: Rows of the bitmap that finds the texts to compare; it is broadcast and takes 2 MB at most.
+FILTER_WORDS = 1 << 17
 
 _salts = mix(np.arange(2 * BUCKETS, dtype=np.uint64), 77).astype(np.uint32).reshape(2, BUCKETS, 1)
 _salts[0] |= 1
@@ -97,6 +99,20 @@ def _links(texts: list[bytes], ids: np.ndarray, width: int, threshold: float) ->
                 group[group == group[y]] = group[x]
 
 
+def _likely_in(rows: DataFrame, canopies: DataFrame) -> DataFrame:
+    """Leave out most rows whose id is in no canopy, so that their texts aren't shuffled.
+
+    The filter is a bitmap of id hashes with one row for 64 bits, so its size has a fixed bound.
+    """
+    place = "pmod(xxhash64({}), %d)" % (64 * FILTER_WORDS)
+    bits = (canopies.select(F.expr(place.format("class_id")).alias("place"))
+            .groupBy(F.expr("shiftright(place, 6)").alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")))
+    return (rows.withColumn("place", F.expr(place.format("doc_id"))).withColumn("word", F.expr("shiftright(place, 6)"))
+            .join(F.broadcast(bits), "word")
+            .where("shiftright(bits, cast(place % 64 as int)) & 1 = 1").select("doc_id", "text"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Return (doc_id, n_shingles, component_id, kept), one row for each row of ``docs``.
@@ -135,7 +151,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_
               .withColumn("other", F.when(F.col("other") >= F.col("mine"), F.col("other") + 1)
                           .otherwise(F.col("other")))
               .select("pivot", "class_id", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
-    texts = rows.join(blocks, rows.doc_id == blocks.class_id).select("pivot", "i", "j", "class_id", "text")
+    texts = (_likely_in(rows, canopies).join(blocks, F.col("doc_id") == F.col("class_id"))
+             .select("pivot", "i", "j", "class_id", "text"))
 
     def compare(block: pa.Table) -> pa.Table:
         ids, found = np.array(block.column("class_id").to_pylist()), utf8(block.column("text").combine_chunks())
