@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label around it and then at that label's own label, so the passes grow with the logarithm of the longest
     path.  Labels are stored between passes.  Edges with a null end are left out.
     """
-    both = edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a"))
-    links = stored(both.distinct(), "links")
+    # Both directions come from one evaluation of the edges, so they always agree.
+    ends = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    links = stored(edges.where("a <> b").select(ends).distinct(), "links")
     labels = stored(links.groupBy(F.col("a").alias("id"))
                     .agg(F.least(F.col("id"), F.min("b")).alias("component")), "labels")
     while True:

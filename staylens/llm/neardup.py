@@ -155,6 +155,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_
              .select("pivot", "i", "j", "class_id", "text"))
 
     def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("class_id")  # so that a task that runs again finds the same links
         ids, found = np.array(block.column("class_id").to_pylist()), utf8(block.column("text").combine_chunks())
         present = [k for k, t in enumerate(found) if t.translate(FOLDED).strip(b" ")]
         pairs = _links([found[k] for k in present], ids[present], width, threshold) if len(present) > 1 else []
