@@ -61,50 +61,27 @@ def f_sf(f, d1, d2) -> Column:
         ok, _call(_BETA, "regularizedBeta", d2 / (d2 + d1 * f), d2 / F.lit(2.0), d1 / F.lit(2.0)))
 
 
-def t_two_sided_p(t, dof) -> Column:
-    """Two-sided p of Student's t, via F(1, dof) at t squared."""
-    t = _c(t)
-    return f_sf(t * t, F.lit(1.0), dof)
-
-
 # --- Student t quantile (used per group, so plain Python on small inputs) ---
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
 def regularized_beta(x: float, a: float, b: float) -> float:
+    """Regularized incomplete beta function, by its power series with positive terms.
+
+    The series is used on the side of the mean where its terms shrink; the other side is the complement.
+    """
     if x <= 0.0:
         return 0.0
     if x >= 1.0:
         return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - regularized_beta(1.0 - x, b, a)
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    total = term = 1.0
+    n = 0
+    while term > 1e-17 * total:
+        term *= x * (a + b + n) / (a + 1.0 + n)
+        total += term
+        n += 1
+    return math.exp(scale) * total / a
 
 
 def t_cdf(t: float, dof: float) -> float:

@@ -23,8 +23,10 @@ def nan_to_null(c) -> Column:
 
 
 def to_double(c) -> Column:
-    """Text to double; unreadable text and NaN give null."""
-    return nan_to_null(_col(c).try_cast("double"))
+    """Text to double; text that isn't written as a plain number gives null."""
+    c = _col(c)
+    number = c.cast("string").rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return nan_to_null(F.when(number, c.try_cast("double")))
 
 
 def parse_currency(c) -> Column:

@@ -116,21 +116,6 @@ class StarSchema:
     dim_neighbourhood: DataFrame
     dim_date: DataFrame | None
 
-    def materialize(self) -> "StarSchema":
-        """Checkpoint the host dimension and the fact into ``spark.checkpoint.dir``.
-
-        Analyses read the fact from several branches (ranks, moments, group
-        medians); a checkpoint computes it once, cuts the lineage so a lost
-        executor re-reads files instead of replaying the cleaning and key
-        assignment, and keeps each analysis plan small.
-        """
-        from staylens.session import checkpoint_dir
-
-        checkpoint_dir(self.fact.sparkSession)
-        hosts = self.dim_host.checkpoint(eager=True)
-        fact = self.fact.checkpoint(eager=True)
-        return StarSchema(self.clean, fact, hosts, self.dim_neighbourhood, self.dim_date)
-
 
 def build_star_schema(listings: DataFrame, neighbourhoods: DataFrame,
                       calendar: DataFrame | None = None, cfg: DatasetConfig = DEFAULT) -> StarSchema:

@@ -1,25 +1,17 @@
-"""Interval estimates and rank correlations.
-
-The bootstrap of a large group works on one row per distinct value and its
-count: a resample of n rows drawn with replacement is approximated by giving
-each value a Poisson(count) weight (the Poisson bootstrap), drawn from a hash
-of (seed, group, value, replicate) so every task can recompute it.  The
-resample median is then a weighted percentile.  Work grows with distinct
-values x replicates, not rows x replicates, and a group holding a third of
-all rows is no heavier than any other.  Small groups, where the varying
-resample size of the Poisson scheme matters most, are resampled exactly.
-"""
+"""Interval estimates and rank correlations."""
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staylens.functions.distributions import pearson, t_quantile
 from staylens.operators.ordering import value_ranks
+from staylens.session import ship_package
 
 
 def mean_ci(df: DataFrame, group_col: str, value_col: str, confidence: float = 0.95) -> DataFrame:
@@ -34,102 +26,56 @@ def mean_ci(df: DataFrame, group_col: str, value_col: str, confidence: float = 0
                     (F.col("mean") + half).alias("ci_upper"), "median")
 
 
-def _poisson_quantile(lam: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """Inverse CDF of Poisson(lam) at u, vectorised; normal approximation for large lam."""
-    out = np.zeros(lam.shape, dtype="int64")
-    small = lam < 50
-    if small.any():
-        ls, us = lam[small], u[small]
-        p = np.exp(-ls)
-        cdf = p.copy()
-        k = np.zeros(ls.shape, dtype="int64")
-        for i in range(1, 200):
-            more = cdf < us
-            if not more.any():
-                break
-            p = p * ls / i
-            k = np.where(more, i, k)
-            cdf = cdf + np.where(more, p, 0.0)
-        out[small] = k
-    big = ~small
-    if big.any():
-        lb, ub = lam[big], u[big]
-        z = _norm_ppf(ub)
-        # Cornish-Fisher correction for the Poisson skew.
-        out[big] = np.maximum(0, np.floor(lb + np.sqrt(lb) * z + (z * z - 1.0) / 6.0 + 0.5)).astype("int64")
-    return out
-
-
-def _norm_ppf(p: np.ndarray) -> np.ndarray:
-    """Standard normal quantile (Acklam's rational approximation, relative error below 1.2e-9)."""
-    a = (-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02, 1.383577518672690e+02,
-         -3.066479806614716e+01, 2.506628277459239e+00)
-    b = (-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02, 6.680131188771972e+01,
-         -1.328068155288572e+01)
-    c = (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00, -2.549732539343734e+00,
-         4.374664141464968e+00, 2.938163982698783e+00)
-    d = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00)
-    p = np.clip(p, 1e-300, 1 - 1e-16)
-    tail_p = np.minimum(p, 1 - p)
-    in_tail = tail_p < 0.02425
-    r = np.sqrt(-2 * np.log(np.where(in_tail, tail_p, 0.5)))
-    tail = (((((c[0] * r + c[1]) * r + c[2]) * r + c[3]) * r + c[4]) * r + c[5]) / \
-        ((((d[0] * r + d[1]) * r + d[2]) * r + d[3]) * r + 1)
-    tail = np.where(p < 0.5, tail, -tail)
-    q = p - 0.5
-    rr = q * q
-    central = (((((a[0] * rr + a[1]) * rr + a[2]) * rr + a[3]) * rr + a[4]) * rr + a[5]) * q / \
-        (((((b[0] * rr + b[1]) * rr + b[2]) * rr + b[3]) * rr + b[4]) * rr + 1)
-    return np.where(in_tail, tail, central)
-
-
-@F.pandas_udf(T.LongType())
-def poisson_draw(lam: pd.Series, u: pd.Series) -> pd.Series:
-    """Poisson(lam) variate at uniform u (Arrow-batched)."""
-    return pd.Series(_poisson_quantile(lam.to_numpy(dtype="float64"), u.to_numpy(dtype="float64")))
+def median_draws(n: int, replicates: int, rng: np.random.Generator) -> np.ndarray:
+    """Positions, 1 to n, of the one or two middle values of resamples of n rows; one row for each resample.
+
+    The k-th smallest of n draws with replacement is the value at position ceil(U n) of the sorted sample,
+    where U is the k-th smallest of n uniform numbers.
+    """
+    m = n // 2
+    if n % 2:
+        u = rng.beta(m + 1, m + 1, size=(replicates, 1))
+    else:
+        low = rng.beta(m, m + 1, size=(replicates, 1))
+        u = np.hstack([low, 1 - (1 - low) * rng.random((replicates, 1)) ** (1 / m)])
+    return np.clip(np.ceil(u * n), 1, n).astype("int64")
 
 
 def bootstrap_median_ci(df: DataFrame, group_col: str, value_col: str, replicates: int = 1000,
-                        confidence: float = 0.95, seed: int = 42, exact_max_n: int = 500) -> DataFrame:
+                        confidence: float = 0.95, seed: int = 42) -> DataFrame:
     """Per group: n, exact median and the bootstrap percentile interval of the median.
 
-    Groups of at most ``exact_max_n`` rows are resampled exactly: n hashed
-    draws with replacement per replicate (at most ``exact_max_n`` x replicates
-    rows).  Larger groups use Poisson(count) weights per distinct value.
+    The middle positions of each resample are drawn directly, which is exact resampling at ``replicates``
+    draws for a group of any size.  The values at these positions come from the running counts of the group's
+    distinct values.
     """
-    from staylens.session import ship_package
-
     ship_package(df.sparkSession)
-    v = df.where(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).cast("double").alias("x"))
-    sizes = v.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.median("x").alias("median"))
-    large = sizes.where(F.col("n") > exact_max_n).select(group_col)
-    small = sizes.where(F.col("n") <= exact_max_n).select(group_col, "n")
-
-    # Poisson bootstrap over distinct values of the large groups.
-    counts = v.join(large, group_col, "left_semi").groupBy(group_col, "x").agg(F.count(F.lit(1)).alias("c"))
-    reps = counts.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    h = F.xxhash64(F.lit(seed), F.col(group_col), F.col("x"), F.col("b"))
-    u = ((F.abs(h) % F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-    reps = reps.withColumn("w", poisson_draw(F.col("c").cast("double"), u))
-    poisson = reps.groupBy(group_col, "b").agg(F.percentile("x", F.lit(0.5), F.col("w")).alias("m"))
-
-    # Exact resampling of the small groups: values numbered 1..n (equal values are
-    # interchangeable, so the order among ties does not matter), n draws per replicate.
-    numbered = v.join(small.select(group_col), group_col, "left_semi").withColumn(
-        "idx", F.row_number().over(Window.partitionBy(group_col).orderBy("x")))
-    draws = small.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(replicates)))) \
-        .withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-    pick = F.pmod(F.xxhash64(F.lit(seed), F.col(group_col), F.col("b"), F.col("j")), F.col("n")) + 1
-    draws = draws.select(group_col, "b", pick.cast("int").alias("idx"))
-    exact = draws.join(numbered, [group_col, "idx"]).groupBy(group_col, "b").agg(F.median("x").alias("m"))
-
-    medians = poisson.unionByName(exact)
+    v = df.where(F.col(value_col).isNotNull()).select(F.col(group_col).alias("g"),
+                                                      F.col(value_col).cast("double").alias("x"))
+    sizes = v.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.median("x").alias("median"))
+
+    def draw(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        digest = hashlib.sha256(repr((seed, key[0])).encode()).digest()
+        places = median_draws(int(group["n"].iloc[0]), replicates, np.random.default_rng(int.from_bytes(digest[:8])))
+        return pd.DataFrame({"g": key[0], "b": np.repeat(np.arange(replicates), places.shape[1]),
+                             "place": places.ravel()})
+
+    kind = v.schema["g"].dataType.simpleString()
+    draws = sizes.where("g is not null").select("g", "n").groupBy("g").applyInPandas(draw, f"g {kind}, b long, place long")
+    counts = v.where("g is not null").groupBy("g", "x").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("g").orderBy("x")
+    ends = counts.select("g", F.sum("c").over(upto).alias("place"), "x")
+    # A draw takes the first distinct value whose running count reaches its position.
+    above = (Window.partitionBy("g").orderBy(F.desc("place"), F.col("b").isNotNull())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (draws.unionByName(ends, allowMissingColumns=True)
+             .withColumn("x", F.last("x", ignorenulls=True).over(above)).where("b is not null"))
+    medians = found.groupBy("g", "b").agg(F.avg("x").alias("m"))
     lo, hi = (1 - confidence) / 2, 1 - (1 - confidence) / 2
-    ci = medians.groupBy(group_col).agg(F.percentile("m", [lo, hi]).alias("_ci"))
-    out = sizes.join(ci, group_col, "left")
-    return out.select(group_col, F.col("n").cast("bigint"), "median",
-                      F.least(F.col("_ci")[0], F.col("_ci")[1]).alias("ci_median_lower"),
-                      F.greatest(F.col("_ci")[0], F.col("_ci")[1]).alias("ci_median_upper"))
+    ci = medians.groupBy("g").agg(F.percentile("m", [lo, hi]).alias("ci"))
+    return sizes.join(ci, "g", "left").select(
+        F.col("g").alias(group_col), F.col("n").cast("bigint"), "median", F.col("ci")[0].alias("ci_median_lower"),
+        F.col("ci")[1].alias("ci_median_upper"))
 
 
 def spearman_matrix(df: DataFrame, key_col: str, columns: list[str]) -> DataFrame:

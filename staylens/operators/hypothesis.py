@@ -59,12 +59,12 @@ def mann_whitney(df: DataFrame, value_col: str, is_first: Column, alternative: s
         F.percentile(F.when(t1 > 0, x), F.lit(0.5), t1).alias("median1"),
         F.percentile(F.when(t2 > 0, x), F.lit(0.5), t2).alias("median2"),
         F.sum(t1 * x).alias("_s1"), F.sum(t2 * x).alias("_s2"),
-        F.sum(t1 * x * x).alias("_q1"), F.sum(t2 * x * x).alias("_q2"),
         F.sum(t1 * F.col("rank")).alias("_r1"), F.sum(t * t * t - t).alias("_ties"))
-    j = j.withColumns({
-        "mean1": F.try_divide(F.col("_s1"), F.col("n1")), "mean2": F.try_divide(F.col("_s2"), F.col("n2")),
-        "var1": F.try_divide(F.col("_q1") - F.try_divide(F.col("_s1") * F.col("_s1"), F.col("n1")), F.col("n1") - 1),
-        "var2": F.try_divide(F.col("_q2") - F.try_divide(F.col("_s2") * F.col("_s2"), F.col("n2")), F.col("n2") - 1)})
+    # Centred moments of the rows: sums of squares would lose small variances.
+    spread = d.agg(F.var_samp(F.when(g1, x)).alias("var1"), F.var_samp(F.when(~g1, x)).alias("var2"))
+    j = combine_rows(j, spread).withColumns({
+        "n1": F.coalesce("n1", F.lit(0)), "n2": F.coalesce("n2", F.lit(0)),
+        "mean1": F.try_divide(F.col("_s1"), F.col("n1")), "mean2": F.try_divide(F.col("_s2"), F.col("n2"))})
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     n = n1 + n2
     both = (F.col("n1") > 0) & (F.col("n2") > 0)

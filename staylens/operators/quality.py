@@ -181,7 +181,7 @@ def key_audit(df: DataFrame, table_name: str, key_cols: list[str]) -> DataFrame:
     per_key = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     repeated = per_key.where(F.col("_n") > 1).select(*key_cols)
     rows = keyed.join(repeated, key_cols, "left_semi")
-    variants = rows.groupBy(*key_cols).agg(F.count_distinct(row_hash(df)).alias("_v"))
+    variants = rows.distinct().groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_v"))
     k = per_key.agg(F.count(F.lit(1)).alias("n_distinct_keys"), F.count_if(F.col("_n") > 1).alias("n_repeated_keys"))
     c = variants.agg(F.count_if(F.col("_v") > 1).alias("n_conflicting_keys"))
     t = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(any_null).alias("n_null_keys"))

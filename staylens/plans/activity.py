@@ -211,15 +211,15 @@ TENURE_BANDS = ((0, 1, "<1y"), (1, 3, "1-3y"), (3, 5, "3-5y"), (5, 10, "5-10y"),
 
 
 def host_tenure_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Listings, hosts and median valid price by host tenure band (years since host_since at the snapshot)."""
-    from staylens.config import DEFAULT
-
-    years = F.months_between(F.lit(DEFAULT.snapshot_date).cast("date"), F.col("host_since")) / 12.0
+    """Listings, hosts and median valid price by host tenure band (years from host_since to the listing's scrape)."""
+    scraped = (snapshot(spark, base).listings
+               .groupBy(F.col("id").alias("listing_id")).agg(F.max(P.parse_iso_date("last_scraped")).alias("scraped")))
+    years = F.months_between(F.col("scraped"), F.col("host_since")) / 12.0
     band = None
     for lo, hi, label in TENURE_BANDS:
         cond = years >= lo if hi is None else (years >= lo) & (years < hi)
         band = F.when(cond, label) if band is None else band.when(cond, label)
-    rows = listings(spark, base).withColumn("tenure_band", F.coalesce(band, F.lit("unknown")))
+    rows = listings(spark, base).join(scraped, "listing_id", "left").withColumn("tenure_band", F.coalesce(band, F.lit("unknown")))
     priced = F.col("price").isNotNull() & ~F.col("price_is_sentinel")
     g = rows.groupBy("tenure_band").agg(
         F.count(F.lit(1)).alias("n_listings"), F.count_distinct("host_id").alias("n_hosts"),

@@ -35,12 +35,6 @@ def calendar_nights(calendar: DataFrame) -> DataFrame:
     return calendar.dropDuplicates(["listing_id", "date"])
 
 
-def fact_with_area(st: StarSchema) -> DataFrame:
-    """Fact rows matched to an area, with the area name."""
-    return st.fact.join(st.dim_neighbourhood.select("neighbourhood_key", "neighbourhood_name"),
-                        "neighbourhood_key", "inner")
-
-
 def listings(spark: SparkSession, base: str, cfg: DatasetConfig = DEFAULT) -> DataFrame:
     """The fact table's rows (one per distinct listing id) without surrogate keys."""
     return listing_rows(clean_listings(Snapshot(spark, base).listings, cfg))

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import dimensions as D
 from staylens.operators.cleaning import clean_listings
-from staylens.plans.common import snapshot, star
+from staylens.plans.common import snapshot
+from staylens.session import checkpoint_dir
 from staylens.sources.files import type_calendar
+from staylens.sources.sinks import read_stored, register_tables, store_table
+
+log = logging.getLogger(__name__)
 
 
 def dim_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
@@ -26,8 +34,30 @@ def dim_date(spark: SparkSession, base: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, base: str) -> DataFrame:
-    """The listing fact table of the star schema."""
-    return star(spark, base).fact
+    """Build the star schema, store its four tables, register them for SQL and return the fact table.
+
+    Orphans (fact rows without a host or area key) are logged.
+    """
+    warehouse = f"{checkpoint_dir(spark).rstrip('/')}/star-schema-{uuid.uuid4().hex}"
+    store_table(calendar_ingest(spark, base), warehouse, "calendar")
+    snap = snapshot(spark, base)
+    tables = D.build_star_schema(snap.listings, snap.neighbourhoods, read_stored(spark, warehouse, "calendar"))
+    names = {"dim_host": tables.dim_host, "dim_neighbourhood": tables.dim_neighbourhood,
+             "dim_date": tables.dim_date, "fact_listing": tables.fact}
+    for name, table in names.items():
+        store_table(table, warehouse, name)
+    register_tables(spark, warehouse, list(names))
+    fact = read_stored(spark, warehouse, "fact_listing")
+    log.info("orphans: %s", fact.agg(F.count_if(F.col("host_key").isNull()).alias("host"),
+                                     F.count_if(F.col("neighbourhood_key").isNull()).alias("area")).first())
+    return fact
+
+
+def clean_listings_table(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned listings, stored so that later stages can read them."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/cleaned-{uuid.uuid4().hex}"
+    store_table(clean_listings(snapshot(spark, base).listings), folder, "clean_listings")
+    return read_stored(spark, folder, "clean_listings")
 
 
 def calendar_ingest(spark: SparkSession, base: str) -> DataFrame:

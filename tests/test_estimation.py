@@ -2,15 +2,6 @@ import numpy as np
 import pandas as pd
 
 from staylens.operators import estimation as E
-from staylens.operators.estimation import _poisson_quantile
-
-
-def test_poisson_quantiles_have_right_mean():
-    u = (np.arange(20000) + 0.5) / 20000
-    for lam in (0.5, 3.0, 40.0, 400.0):
-        draws = _poisson_quantile(np.full(u.shape, lam), u)
-        assert abs(draws.mean() - lam) < 0.02 * lam + 0.02
-        assert abs(draws.var() - lam) < 0.06 * lam + 0.05
 
 
 def test_bootstrap_interval_close_to_exact_resampling(spark):
@@ -43,15 +34,13 @@ def test_mean_interval(spark):
     assert abs(r.ci_lower - (x.mean() - half)) < 1e-9 and r.median == 3.0
 
 
-def test_bootstrap_both_paths_agree_with_exact_resampling(spark):
+def test_bootstrap_matches_resampling_at_every_size(spark):
     rng = np.random.default_rng(10)
-    small = np.round(rng.lognormal(4.5, 0.4, 60))
-    large = np.round(rng.lognormal(5, 0.5, 900))
-    pdf = pd.concat([pd.DataFrame({"g": "small", "x": small}), pd.DataFrame({"g": "large", "x": large})])
+    groups = {n: np.round(rng.lognormal(5, 0.4, n), 1) for n in (1, 2, 5, 500, 501, 50_000)}
+    pdf = pd.concat([pd.DataFrame({"g": n, "x": x}) for n, x in groups.items()])
     out = {r.g: r for r in E.bootstrap_median_ci(spark.createDataFrame(pdf), "g", "x", 1000, 0.95, 42).collect()}
-    for name, x in (("small", small), ("large", large)):
-        meds = np.median(rng.choice(x, size=(4000, len(x)), replace=True), axis=1)
-        lo, hi = np.percentile(meds, [2.5, 97.5])
-        r = out[name]
-        assert r.n == len(x) and r.median == float(np.median(x))
-        assert abs(r.ci_median_lower / lo - 1) < 0.05 and abs(r.ci_median_upper / hi - 1) < 0.05
+    for n, x in groups.items():
+        medians = [np.median(rng.choice(x, size=n)) for _ in range(1000)]
+        low, high = np.percentile(medians, [2.5, 97.5])
+        assert out[n].n == n and out[n].median == float(np.median(x))
+        assert abs(out[n].ci_median_lower / low - 1) < 0.05 and abs(out[n].ci_median_upper / high - 1) < 0.05
