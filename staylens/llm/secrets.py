@@ -59,26 +59,32 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
     if "=" not in text and ":" not in text:
         return []
-    origin: dict[str, list[tuple[int, int]]] = {}
-    score: dict[tuple[int, int], float] = {}
+    # One entry for each assignment: its sensitivity, its literals, and the earlier assignments it takes up.
+    weights: list[float] = []
+    parts: list[tuple[list[tuple[int, int]], list[int]]] = []
+    latest: dict[str, int] = {}
     for m in _ASSIGN.finditer(text):
-        at, spans = m.end(), []
+        at, spans, taken = m.end(), [], []
         while term := _TERM.match(text, at):
             kind = term.lastgroup
-            if kind == "word" and term[kind] in origin:
-                spans += origin[term[kind]]
+            if kind == "word" and term[kind] in latest:
+                taken.append(latest[term[kind]])
             elif term[kind] and "://" not in term[kind]:
                 spans.append(term.span(kind))
             joined = _JOIN.match(text, term.end())
             if not joined:
                 break
             at = joined.end()
-        name = m["name"]
-        origin[name] = spans[:100]
-        weight = _sensitivity(name)
-        if weight:
-            for span in spans:
-                score[span] = max(score.get(span, 0.0), weight)
+        latest[m["name"]] = len(parts)
+        weights.append(_sensitivity(m["name"]))
+        parts.append((spans, taken))
+    score: dict[tuple[int, int], float] = {}
+    for k in range(len(parts) - 1, -1, -1):  # from the last one back, so each is final when its turn comes
+        if weights[k]:
+            for span in parts[k][0]:
+                score[span] = max(score.get(span, 0.0), weights[k])
+            for earlier in parts[k][1]:
+                weights[earlier] = max(weights[earlier], weights[k])
     return sorted(s for s, w in score.items() if w * _randomness(text[slice(*s)]) >= 0.55)
 
 
