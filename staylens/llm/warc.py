@@ -26,6 +26,7 @@ from staylens.session import ship_package
 
 SPLIT_BYTES = 32 << 20
 BLOCK = 1 << 18
+STEP = 1 << 13
 MAGIC = b"\x1f\x8b\x08"
 
 _FILES = "path string, size long, records long"
@@ -119,16 +120,28 @@ def _first_record(source: pa.NativeFile, start: int, end: int) -> int | None:
     return None
 
 
-def _member(source: pa.NativeFile, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at a place, and where it ends."""
-    unpack, parts = zlib.decompressobj(31), []
-    while not unpack.eof:
-        block = source.read_at(BLOCK, at)
-        if not block:
-            raise zlib.error("the file ends inside a member")
-        parts.append(unpack.decompress(block))
-        at += len(block) - len(unpack.unused_data)
-    return b"".join(parts), at
+class _Window:
+    """Reads an archive forward a block at a time, so that small members share one read."""
+
+    def __init__(self, source: pa.NativeFile):
+        self.source, self.start, self.held = source, 0, memoryview(b"")
+
+    def read(self, at: int, size: int) -> memoryview:
+        """``size`` bytes from a place on, fewer at the end of the file."""
+        if not self.start <= at <= self.start + len(self.held) - size:
+            self.start, self.held = at, memoryview(self.source.read_at(BLOCK, at))
+        return self.held[at - self.start : at - self.start + size]
+
+    def member(self, at: int) -> tuple[bytes, int]:
+        """Content of the gzip member at a place, and where it ends."""
+        unpack, parts = zlib.decompressobj(31), []
+        while not unpack.eof:
+            block = self.read(at, STEP)
+            if not block:
+                raise zlib.error("the file ends inside a member")
+            parts.append(unpack.decompress(block))
+            at += len(block) - len(unpack.unused_data)
+        return b"".join(parts), at
 
 
 def _parse(record: bytes) -> dict:
@@ -153,16 +166,16 @@ def read_range(path: str, start: int, end: int) -> Iterator[dict]:
     """Records that start inside a byte range of an archive.  Damaged members are skipped."""
     store, name = fs.FileSystem.from_uri(path)
     with store.open_input_file(name) as source:
-        at = _first_record(source, start, end)
+        at, window = _first_record(source, start, end), _Window(source)
         while at is not None and at < end:
             try:
-                record, after = _member(source, at)
+                record, after = window.member(at)
             except zlib.error:
                 at = _first_record(source, at + 1, end)
                 continue
             if record.startswith(b"WARC/1."):
                 yield {"path": path, "offset": at} | _parse(record)
-            at = after if source.read_at(3, after) == MAGIC else _first_record(source, after, end)
+            at = after if window.read(after, len(MAGIC)) == MAGIC else _first_record(source, after, end)
 
 
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
