@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.functions.distributions import chi2_sf, f_sf, normal_sf
 from staylens.operators.ordering import value_ranks
 from staylens.operators.shapiro import shapiro_wilk
+from staylens.session import settled
 
 
 def magnitude_label(c: Column, cuts: tuple = (0.2, 0.5, 0.8)) -> Column:
@@ -95,13 +96,14 @@ def kruskal_levene(df: DataFrame, value_col: str, group_col: str, min_group: int
     """
     d = df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("x")) \
         .where(F.col("x").isNotNull() & F.col("g").isNotNull())
-    sizes = d.groupBy("g").agg(F.count(F.lit(1)).alias("n_i"))
+    # One row per group and value, weighted by its count, serves all that follows.
+    counts = settled(d.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c")))
+    sizes = counts.groupBy("g").agg(F.sum("c").alias("n_i"))
     kept = sizes.where(F.col("n_i") >= min_group)
     excluded = sizes.agg(F.count_if(F.col("n_i") < min_group).alias("n_groups_excluded"))
-    dk = d.join(kept.select("g"), "g", "left_semi")
+    gv = counts.join(kept.select("g"), "g", "left_semi")
     # Kruskal-Wallis: per (group, value) counts joined to pooled value ranks.
-    gv = dk.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c"))
-    ranks = value_ranks(dk, "x")
+    ranks = value_ranks(gv, "x", weight_col="c")
     t = F.col("n_ties").cast("double")
     ties = ranks.agg(F.sum(t * t * t - t).alias("_ties"))
     rsum = gv.join(ranks.select("x", "rank"), "x").groupBy("g").agg(
@@ -109,10 +111,10 @@ def kruskal_levene(df: DataFrame, value_col: str, group_col: str, min_group: int
     kw = rsum.agg(F.count(F.lit(1)).alias("k"), F.sum("n_i").alias("N"),
                   F.sum(F.col("R") * F.col("R") / F.col("n_i")).alias("_s"))
     # Levene (Brown-Forsythe centring): z = |x - group median|.
-    med = dk.groupBy("g").agg(F.median("x").alias("_m"))
-    z = dk.join(med, "g").select("g", F.abs(F.col("x") - F.col("_m")).alias("z"))
-    zg = z.groupBy("g").agg(F.count(F.lit(1)).alias("n_i"), F.avg("z").alias("zbar_i"),
-                            F.sum((F.col("z")) * F.col("z")).alias("_szz"))
+    med = gv.groupBy("g").agg(F.percentile("x", F.lit(0.5), F.col("c")).alias("_m"))
+    z = gv.join(med, "g").select("g", "c", F.abs(F.col("x") - F.col("_m")).alias("z"))
+    zg = z.groupBy("g").agg(F.sum("c").alias("n_i"), (F.sum(F.col("c") * F.col("z")) / F.sum("c")).alias("zbar_i"),
+                            F.sum(F.col("c") * F.col("z") * F.col("z")).alias("_szz"))
     lev = zg.agg(F.sum(F.col("n_i") * F.col("zbar_i")).alias("_sz"), F.sum("n_i").alias("_n"),
                  F.sum(F.col("_szz") - F.col("n_i") * F.col("zbar_i") * F.col("zbar_i")).alias("_within"),
                  F.collect_list(F.struct("n_i", "zbar_i")).alias("_groups"))

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.session import settled
+
 _BUCKET = "_order_bucket"
 
 
@@ -57,6 +59,7 @@ def running_total(df: DataFrame, order_col: str, weight_col: str | None = None,
     output names to weight columns summed the same way.
     """
     part = list(partition_cols)
+    df = settled(df)  # cut points, totals and running sums each read it
     n_buckets = n_buckets or default_buckets(df)
     cuts = cut_points(df, order_col, n_buckets)
     sums = {out_col: F.col(weight_col) if weight_col else F.lit(1)}
@@ -88,8 +91,8 @@ def row_positions(df: DataFrame, order_col: str, partition_cols: tuple | list =
 
 
 def value_ranks(df: DataFrame, value_col: str, partition_cols: tuple | list = (),
-                count_cols: dict | None = None) -> DataFrame:
-    """Tie-averaged ranks per distinct value.
+                count_cols: dict | None = None, weight_col: str | None = None) -> DataFrame:
+    """Tie-averaged ranks per distinct value; a row stands for ``weight_col`` rows where that is given.
 
     Returns one row per (partition, value) with ``n_ties`` and ``rank``: the
     value's rows occupy positions ``below + 1 .. below + n_ties`` and share
@@ -99,7 +102,7 @@ def value_ranks(df: DataFrame, value_col: str, partition_cols: tuple | list = ()
     rows is a single row here, so heavy ties cost nothing.
     """
     part = list(partition_cols)
-    aggs = [F.count(F.lit(1)).alias("n_ties")]
+    aggs = [(F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("n_ties")]
     for name, cond in (count_cols or {}).items():
         aggs.append(F.count_if(cond).alias(name))
     counts = df.where(F.col(value_col).isNotNull()).groupBy(*part, value_col).agg(*aggs)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.ordering import row_positions, running_total
+from staylens.session import settled
 
 
 def _all() -> Window:
@@ -116,6 +117,7 @@ def concentration_curve(counts: DataFrame, key: str, size_col: str = "n_listings
     over the distinct sizes, and positions inside each block by key, both
     computed with bucketed running totals instead of one global sort.
     """
+    counts = settled(counts)
     sizes = counts.groupBy(size_col).agg(F.count(F.lit(1)).alias("_c"),
                                          F.sum(size_col).alias("_s"))
     sizes = running_total(sizes, size_col, "_c", out_col="_hosts_upto", descending=True,

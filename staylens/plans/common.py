@@ -42,7 +42,12 @@ def listings(spark: SparkSession, base: str, cfg: DatasetConfig = DEFAULT) -> Da
 
 def listings_with_area(spark: SparkSession, base: str, cfg: DatasetConfig = DEFAULT) -> DataFrame:
     """Listing rows whose area name matches the lookup exactly, with the area key and name."""
-    areas = dim_neighbourhood(Snapshot(spark, base).neighbourhoods)
-    return listings(spark, base, cfg).join(
+    return match_areas(listings(spark, base, cfg), Snapshot(spark, base).neighbourhoods)
+
+
+def match_areas(rows: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Those of the listing rows whose area name matches the lookup, with the area key and name."""
+    areas = dim_neighbourhood(neighbourhoods)
+    return rows.join(
         areas.select(F.col("neighbourhood_name").alias("neighbourhood_cleansed"), "neighbourhood_key",
                      "neighbourhood_name"), "neighbourhood_cleansed", "inner")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from staylens.functions import parsing as P
 from staylens.operators import hypothesis as H
 from staylens.operators.ordering import value_ranks
-from staylens.plans.common import calendar_nights, listings, listings_with_area, snapshot, valid_price
+from staylens.plans.common import (calendar_nights, listings, listings_with_area, match_areas, snapshot,
+                                   valid_price)
+from staylens.session import settled
 
 ENTIRE, PRIVATE = "Entire home/apt", "Private room"
 
@@ -66,7 +68,11 @@ def compare_weekend_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
     """Headline results of the five tests, one row per hypothesis."""
-    return suite(listings_with_area(spark, base), listings(spark, base), snapshot(spark, base).calendar)
+    snap = snapshot(spark, base)
+    fact = settled(listings(spark, base).select(
+        "price", "price_is_sentinel", "room_type", "review_scores_rating", "host_is_superhost", "number_of_reviews",
+        "neighbourhood_cleansed"))
+    return suite(match_areas(fact, snap.neighbourhoods), fact, snap.calendar)
 
 
 def suite(with_area: DataFrame, fact: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "staylens",
@@ -59,6 +59,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, for plans that read it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 _SHIPPED: set = set()
 
 

@@ -2,6 +2,7 @@
 
 from staylens.operators.cleaning import clean_listings
 from staylens.operators.ordering import row_positions
+from staylens.plans import explore, stats
 from staylens.sources.tables import read_table
 
 
@@ -23,3 +24,10 @@ def test_row_positions_window_is_bucketed(spark):
     assert windows, plan
     row_window = [w for w in windows if "sum(1)" in w or "sum(" in w and "_w_0" in w]
     assert all("windowspecdefinition(_order_bucket" in w for w in row_window)
+
+
+def test_listings_are_read_once_for_tests_and_curves(spark, sf01):
+    for query in (stats.compare_areas, stats.hypothesis_suite, explore.host_concentration_curve):
+        scans = [line for line in physical(query(spark, sf01)).splitlines()
+                 if "FileScan" in line and "listings.parquet" in line]
+        assert len(scans) <= 2, (query.__name__, len(scans))
