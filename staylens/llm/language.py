@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from staylens.llm.words import mix
 ORDER = 5
 #: About so many characters of labelled text are learned for each language; the rest of its texts is not needed.
 TRAINING_CHARS = 1_500_000
-#: Words scored per worker before the cache starts anew.
+#: Words that a worker keeps before its cache starts anew.
 CACHED_WORDS = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Blanks out the ASCII characters that are in no word.
+_ASCII_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 _STEP = 0xD6E8FEB86659FD93
 
 
@@ -44,7 +47,8 @@ def _ngrams(codes: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], lis
     Both are hashes; a context is an n-gram without its last character.  An n-gram that would reach over its
     word's opening mark is 0, and so is its context.
     """
-    depth = np.concatenate([np.arange(n + 1) for n in sizes]) if len(sizes) else np.empty(0, int)
+    ends = np.cumsum(sizes + 1)
+    depth = np.arange(len(codes)) - np.repeat(ends - sizes - 1, sizes + 1)
     at = np.flatnonzero(depth)
     depth, grams, contexts = depth[at], [], []
     gram, context, power, before = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64), 1, 0
@@ -159,24 +163,40 @@ def _has_letter(word: str) -> bool:
 
 
 class _Scorer(dict):
-    """Scores texts through a cache from word to row of a table of log probabilities."""
+    """Scores texts through a cache from the pieces between ASCII separators to a row of a table.
+
+    Most pieces are words; the pattern for words runs once on each other piece.  A row holds the log
+    probabilities of the piece's words, their characters with one end mark each, and whether there is a letter.
+    """
 
     def __init__(self, models: LanguageModels):
         super().__init__()
-        self.models, self.table = models, np.empty((0, len(models.languages)))
+        self.models, self.table = models, np.empty((0, len(models.languages) + 2))
+
+    def _rows(self, pieces: list[bytes]) -> np.ndarray:
+        found = [[p] if p.isalpha() else _WORD.findall(p) for p in (p.decode() for p in pieces)]
+        words, counts = [w for ws in found for w in ws], np.array([len(ws) for ws in found])
+        rows = np.zeros((len(pieces), self.table.shape[1]))
+        if words:
+            scored = np.column_stack([self.models.words(words), [len(w) + 1 for w in words],
+                                      [_has_letter(w) for w in words]])
+            starts = np.cumsum(counts) - counts
+            rows[counts > 0] = np.add.reduceat(scored, starts[counts > 0], axis=0)
+        return rows
 
     def entropies(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Bits per character in each language; None where a text has no letter."""
         if len(self) > CACHED_WORDS:
             self.clear()
             self.table = self.table[:0]
-        found = [_WORD.findall(t.lower()) if t else [] for t in texts]
-        new = list(dict.fromkeys(w for words in found for w in words if w not in self))
+        found = [t.lower().encode("utf-8").translate(_ASCII_LETTERS).split() if t else [] for t in texts]
+        new = [p for p in dict.fromkeys(chain.from_iterable(found)) if p not in self]
         if new:
             self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
-            self.table = np.concatenate([self.table, self.models.words(new)])
-        return [-self.table[[self[w] for w in words]].sum(axis=0) / (sum(map(len, words)) + len(words))
-                if any(map(_has_letter, words)) else None for words in found]
+            self.table = np.concatenate([self.table, self._rows(new)])
+        sums = [self.table.take(np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces)), axis=0).sum(axis=0)
+                for pieces in found]
+        return [-total[:-2] / total[-2] if total[-1] else None for total in sums]
 
 
 def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModels | None:
