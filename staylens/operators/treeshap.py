@@ -1,15 +1,19 @@
-"""Exact TreeSHAP for MLlib tree ensembles.
+"""Exact Shapley values for MLlib tree ensembles, with absent features weighted by training cover.
 
-Path-dependent Shapley values (Lundberg, Erion and Lee, "Consistent
-Individualized Feature Attribution for Tree Ensembles", 2018, Algorithm 2),
-computed per row inside ``mapInPandas``.  The trees come from the saved
-model's node table (a few thousand rows at most), so every task holds the
-whole ensemble while the rows being explained stay distributed.
+A leaf asks a row for one condition per feature on its path: a value between two bounds.  Seen alone, the leaf
+pays its value when all known features meet their conditions, times the cover share of each unknown one.  A
+feature's contribution to that depends only on which conditions the row meets, so each leaf has one small table
+for all rows.  The contributions of all leaves add up to those of the ensemble.
+
+The trees come from the saved model's node table (a few thousand rows at most), so every task holds the whole
+ensemble while the rows being explained stay distributed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import comb, inf
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +30,6 @@ class Tree:
     cover: np.ndarray
     weight: float
 
-    def predict(self, x: np.ndarray) -> float:
-        j = 0
-        while self.left[j] >= 0:
-            j = self.left[j] if x[self.feature[j]] <= self.threshold[j] else self.right[j]
-        return float(self.value[j])
-
     def expected(self) -> float:
         leaves = self.left < 0
         return float(np.sum(self.cover[leaves] * self.value[leaves]) / self.cover[0])
@@ -63,70 +61,50 @@ def load_trees(spark: SparkSession, model_path: str) -> list[Tree]:
     return trees
 
 
-def _extend(path, depth, zero, one, feature):
-    path[depth] = [feature, zero, one, 1.0 if depth == 0 else 0.0]
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-
-
-def _unwind(path, depth, index):
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = path[i][3]
-            path[i][3] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - path[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            path[i][3] = path[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(index, depth):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-
-
-def _unwound_sum(path, depth, index):
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = path[i][3] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += (path[i][3] / zero) / ((depth - i) / (depth + 1))
-    return total
-
-
-def _recurse(t: Tree, x, phi, node, parent_path, depth, zero, one, feature, scale):
-    path = [list(p) for p in parent_path[:depth]] + [[0, 0.0, 0.0, 0.0]]
-    _extend(path, depth, zero, one, feature)
-    if t.left[node] < 0:
-        for i in range(1, depth + 1):
-            w = _unwound_sum(path, depth, i)
-            phi[path[i][0]] += w * (path[i][2] - path[i][1]) * t.value[node] * scale
-        return
-    f = t.feature[node]
-    hot, cold = (t.left[node], t.right[node]) if x[f] <= t.threshold[node] else (t.right[node], t.left[node])
-    in_zero, in_one = 1.0, 1.0
-    k = next((i for i in range(depth + 1) if path[i][0] == f), None)
-    if k is not None:
-        in_zero, in_one = path[k][1], path[k][2]
-        _unwind(path, depth, k)
-        depth -= 1
-    c = t.cover[node]
-    _recurse(t, x, phi, hot, path, depth + 1, t.cover[hot] / c * in_zero, in_one, f, scale)
-    _recurse(t, x, phi, cold, path, depth + 1, t.cover[cold] / c * in_zero, 0.0, f, scale)
-
-
-def shap_row(trees: list[Tree], x: np.ndarray) -> np.ndarray:
-    """Contributions of each feature for one row, summed over weighted trees."""
-    phi = np.zeros(len(x) + 1)
-    for t in trees:
-        if t.left[0] < 0:
+def _leaves(tree: Tree) -> Iterator[tuple[int, dict[int, tuple[float, float, float]]]]:
+    """Each leaf with what it asks of each feature: above a bound, up to a bound, and the share of cover let in."""
+    open_nodes = [(0, {})]
+    while open_nodes:
+        node, path = open_nodes.pop()
+        if tree.left[node] < 0:
+            yield node, path
             continue
-        _recurse(t, x, phi, 0, [], 0, 1.0, 1.0, -1, t.weight)
-    return phi[:-1]
+        feature, cut = int(tree.feature[node]), tree.threshold[node]
+        above, up_to, share = path.get(feature, (-inf, inf, 1.0))
+        for child, bounds in ((tree.left[node], (above, min(up_to, cut))), (tree.right[node], (max(above, cut), up_to))):
+            taken = share * tree.cover[child] / tree.cover[node]
+            open_nodes.append((child, path | {feature: (*bounds, taken)}))
+
+
+def _pattern_table(shares: list[float]) -> np.ndarray:
+    """Shapley values in a leaf worth 1: a row for each pattern of met conditions (as bits), a column per feature."""
+    n = len(shares)
+    met = np.arange(2**n)[:, None] >> np.arange(n) & 1
+    chance = np.array([1 / (n * comb(n - 1, size)) for size in range(n)])
+    table = np.empty(met.shape)
+    for i in range(n):
+        by_size = np.zeros((2**n, n))  # what coalitions of each size, without i, let through
+        by_size[:, 0] = 1
+        for j in set(range(n)) - {i}:
+            joined = by_size[:, :-1] * met[:, j, None]
+            by_size *= shares[j]
+            by_size[:, 1:] += joined
+        table[:, i] = (met[:, i] - shares[i]) * (by_size @ chance)
+    return table
+
+
+def contributions(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contributions (rows by features) and predictions of the weighted ensemble for the rows of ``x``."""
+    shap, predicted = np.zeros(x.shape), np.zeros(len(x))
+    for tree in trees:
+        for leaf, path in _leaves(tree):
+            worth, pattern = tree.weight * tree.value[leaf], np.zeros(len(x), np.int64)
+            for bit, (feature, (above, up_to, _)) in enumerate(path.items()):
+                pattern |= ((x[:, feature] > above) & (x[:, feature] <= up_to)).astype(np.int64) << bit
+            predicted += worth * (pattern == 2 ** len(path) - 1)
+            if path:
+                shap[:, list(path)] += worth * _pattern_table([share for *_, share in path.values()])[pattern]
+    return shap, predicted
 
 
 def explain(rows: DataFrame, key: str, features: list[str], trees: list[Tree]) -> DataFrame:
@@ -143,16 +121,9 @@ def explain(rows: DataFrame, key: str, features: list[str], trees: list[Tree]) -
     def run(batches):
         for pdf in batches:
             x = pdf[features].to_numpy(dtype="float64")
-            out_keys, out_feat, out_val, out_phi, out_pred = [], [], [], [], []
-            for r in range(x.shape[0]):
-                phi = shap_row(trees, x[r])
-                pred = sum(t.weight * t.predict(x[r]) for t in trees)
-                out_keys += [pdf[key].iloc[r]] * len(features)
-                out_feat += features
-                out_val += list(x[r])
-                out_phi += list(phi)
-                out_pred += [pred] * len(features)
-            yield pd.DataFrame({key: out_keys, "feature": out_feat, "feature_value": out_val,
-                                "contribution": out_phi, "base_value": base, "prediction": out_pred})
+            shap, predicted = contributions(trees, x)
+            yield pd.DataFrame({key: pdf[key].repeat(len(features)).to_numpy(), "feature": features * len(x),
+                                "feature_value": x.ravel(), "contribution": shap.ravel(), "base_value": base,
+                                "prediction": predicted.repeat(len(features))})
 
     return rows.select(key, *features).mapInPandas(run, schema)

@@ -3,7 +3,7 @@ import math
 
 import numpy as np
 
-from staylens.operators.treeshap import Tree, shap_row
+from staylens.operators.treeshap import Tree, contributions
 
 
 def tiny_tree():
@@ -38,11 +38,13 @@ def brute_shap(t, x, m):
     return phi * t.weight
 
 
-def test_tree_shap_matches_enumeration_and_is_additive():
+def test_contributions_match_enumeration_and_add_up():
     t = tiny_tree()
-    for x in ([0.0, 1.0, 9.0], [1.0, 3.0, 0.0], [3.0, 0.0, 0.0], [2.0, 2.0, 2.0]):
-        x = np.array(x)
-        phi = shap_row([t], x)
-        assert np.allclose(phi, brute_shap(t, x, 3), atol=1e-12)
-        assert abs(t.weight * t.expected() + phi.sum() - t.weight * t.predict(x)) < 1e-12
-        assert phi[2] == 0.0
+    lone = Tree(*(np.array([v]) for v in (-1, -1, -1, 0.0, 4.0, 100.0)), 0.5)  # a tree that never splits
+    x = np.array([[0.0, 1.0, 9.0], [1.0, 3.0, 0.0], [3.0, 0.0, 0.0], [2.0, 2.0, 2.0], [0.5, 1.5, 0.0]])
+    shap, predicted = contributions([t, lone], x)
+    assert np.allclose(shap, [brute_shap(t, row, 3) for row in x], atol=1e-12)
+    assert np.allclose(predicted, [t.weight * expvalue(t, row, {0, 1, 2}) + 2.0 for row in x], atol=1e-12)
+    assert np.allclose(t.weight * t.expected() + 2.0 + shap.sum(axis=1), predicted, atol=1e-12)
+    assert (shap[:, 2] == 0).all()
+    assert contributions([t], x[:0])[0].shape == (0, 3)
