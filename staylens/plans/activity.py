@@ -102,7 +102,7 @@ def area_profile(spark: SparkSession, base: str) -> DataFrame:
         F.avg(F.coalesce(F.col("has_parking"), F.lit(False)).cast("double")).alias("parking_share"))
     nights = calendar_nights(snap.calendar).join(fact.select("listing_id", "neighbourhood_key"), "listing_id")
     avail = nights.groupBy("neighbourhood_key").agg(
-        (F.lit(100.0) * F.avg((F.col("available") == "t").cast("double"))).alias("pct_available"))
+        (F.lit(100.0) * F.avg(P.is_t("available").cast("double"))).alias("pct_available"))
     out = areas.join(per_area, "neighbourhood_key", "left").join(avail, "neighbourhood_key", "left")
     n = F.coalesce("n_listings", F.lit(0)).cast("bigint")
     return out.select("neighbourhood_name", n.alias("n_listings"), F.coalesce("n_hosts", F.lit(0)).cast("bigint").alias("n_hosts"),
