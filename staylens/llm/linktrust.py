@@ -17,10 +17,12 @@ from staylens.llm.support import stored
 
 #: Share of a score that is passed on over links.
 DAMPING = 0.85
-#: A pass whose scores add up to less than this share of the seeds ends the iteration.
-TOLERANCE = 0.05
 #: Net distrust per page of a host above which its undecided pages are blocked.
 THRESHOLD = 0.5
+#: The iteration ends when all later passes together can add no more than this to any host.
+PRECISION = THRESHOLD / 100
+#: Passes between two stored tables of scores.
+PASSES = 8
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -74,7 +76,8 @@ def spread(seeds: DataFrame, graph: DataFrame) -> DataFrame:
     """Spread (host, trust, distrust) over the graph; returns the sums that reach each host.
 
     Each pass hands DAMPING of what a host got in the last one to its neighbours: trust in proportion to the
-    links that leave the host, distrust to those that reach it.
+    links that leave the host, distrust to those that reach it.  What is still on its way is bounded by its sum
+    over all hosts, for trust and distrust each: a large host can hand on much more than shows in its own pages.
     """
     def flow(start: str, end: str, kind: str) -> DataFrame:
         held = graph.groupBy(start).agg(F.sum("links").alias("all"))
@@ -83,17 +86,26 @@ def spread(seeds: DataFrame, graph: DataFrame) -> DataFrame:
                                               .alias("part"))
 
     flows = stored(flow("source", "target", "trust").union(flow("target", "source", "distrust")), "host-links")
-    wave = stored(seeds.select(F.lit("trust").alias("kind"), "host", F.col("trust").alias("score"))
-                  .union(seeds.select(F.lit("distrust"), "host", "distrust")).where("score > 0"), "host-scores")
-    waves, least = wave, TOLERANCE * (wave.agg(F.sum("score")).first()[0] or 0)
+    seeded = stored(seeds.select(F.lit("trust").alias("kind"), "host", F.col("trust").alias("score"))
+                    .union(seeds.select(F.lit("distrust"), "host", "distrust")).where("score > 0"), "host-seeds")
+
+    def sums(scores: DataFrame) -> dict[str, float]:
+        return {r.kind: r.total for r in scores.groupBy("kind").agg(F.sum("score").alias("total")).collect()}
+
+    scores, before = seeded, sums(seeded)
+    # So many passes add at most ``fade`` times what as many passes before them added.
+    fade = DAMPING**PASSES
     while True:
-        wave = stored(wave.join(flows, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
-                      .agg(F.sum(F.col("score") * F.col("part")).alias("score")), "host-scores")
-        waves = waves.union(wave)
-        if (wave.agg(F.sum("score")).first()[0] or 0) <= least:
+        for _ in range(PASSES):
+            passed = scores.join(flows, ["kind", "host"]).select("kind", "next", F.col("score") * F.col("part"))
+            scores = seeded.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        after = sums(scores)
+        if all((after[k] - before[k]) * fade / (1 - fade) <= PRECISION for k in after):
             break
-    return waves.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k)
-                                       for k in ("trust", "distrust")])
+        before = after
+    return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k)
+                                        for k in ("trust", "distrust")])
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",

@@ -49,3 +49,15 @@ def test_scores_match_a_direct_sum(spark):
     c = 2 * DAMPING
     b = c * DAMPING / 4
     assert [found[h].distrust for h in "dcba"] == pytest.approx([2, c, b, c * DAMPING * 3 / 4 + b * DAMPING])
+
+
+def test_distrust_follows_chains_beside_many_unrelated_pages(spark):
+    link = '<a href="https://{}/x">x</a>'
+    pages = ([(f"http://shop{k}.com/", "") for k in range(100)] + [("http://spam.net/es/", "")] * 4
+             + [("http://a.org/", link.format("spam.net"))] + [("http://a.org/", "")] * 399
+             + [("http://z.org/", link.format("a.org"))])
+    docs = spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.host: r for r in judge_urls(docs, RULES).collect()}
+    # A large host hands on all its distrust, though each of its own pages has little.
+    assert found["a.org"].distrust == pytest.approx(4 * DAMPING) and found["a.org"].verdict == "allow"
+    assert found["z.org"].distrust == pytest.approx(4 * DAMPING**2) and found["z.org"].verdict == "block"
