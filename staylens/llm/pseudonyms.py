@@ -59,13 +59,69 @@ def _refill(shape: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in shape)
 
 
-def _card(m: re.Match, key: bytes, undo: bool) -> str | None:
-    digits = re.sub(r"\D", "", m[0])
-    if not 13 <= len(digits) <= 19 or _luhn(digits) or digits[0] == "0":
-        return None
-    n = len(digits) - 1
-    body = str(permute(int(digits[:-1]), 10**n, key, f"card{n}", undo, lambda v: v >= 10 ** (n - 1)))
-    return _refill(m[0], body + str(-_luhn(body + "0") % 10))
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and digits[0] != "0" and not _luhn(digits)
+
+
+def _next_card(groups: list[str], start: int) -> tuple[int, int] | None:
+    """First and behind the last group of the first card from ``start`` on.
+
+    Printed cards have at least four digits in each group but the last.  The shortest card at a place counts, so
+    that a code or date behind it doesn't change how it is read.
+    """
+    for a in range(start, len(groups)):
+        digits = ""
+        for b in range(a, len(groups)):
+            digits += groups[b]
+            if len(digits) > 19:
+                break
+            if _is_card(digits):
+                return a, b + 1
+            if len(groups[b]) < 4:
+                break
+    return None
+
+
+def _cards(run: str, key: bytes, undo: bool) -> list[tuple[int, int, str]]:
+    """Start, end and replacement of each card among neighbouring groups of digits.
+
+    New digits that would make the groups read differently are permuted again, so that ``undo`` finds the same cards.
+    """
+    places = [m.span() for m in re.finditer("[0-9]+", run)]
+    groups = [run[a:b] for a, b in places]
+    cards, at = [], 0
+    while card := _next_card(groups, at):
+        cards.append((at, card, card))
+        at = card[1]
+    # What is left at the end may be a card in groups of any size.
+    first, size = len(groups), 0
+    while first > at and size + len(groups[first - 1]) <= 19:
+        first -= 1
+        size += len(groups[first])
+    while 0 < first < len(groups) and run[places[first][0] - 1] == "-":
+        first += 1
+    if _is_card("".join(groups[first:])):
+        cards.append((at, (first, len(groups)), None))
+
+    for after, (a, b), read in reversed(cards) if undo else cards:
+        sizes = [len(g) for g in groups[a:b]]
+        n = sum(sizes) - 1
+        # Only groups within 18 digits before the card can be read together with it.
+        near = max(after, a - 18)
+
+        def refilled(body: int, sizes=sizes) -> list[str]:
+            digits = iter(f"{body}{-_luhn(f'{body}0') % 10}")
+            return ["".join(next(digits) for _ in range(k)) for k in sizes]
+
+        def valid(body: int, a=a, b=b, n=n, near=near, read=read, refilled=refilled) -> bool:
+            if body < 10 ** (n - 1):
+                return False
+            found = _next_card(groups[near:a] + refilled(body) + groups[b : b + 19], 0)
+            return (found and (found[0] + near, found[1] + near)) == read
+
+        groups[a:b] = refilled(permute(int("".join(groups[a:b])[:-1]), 10**n, key, f"card{n}", undo, valid))
+    new = _refill(run, "".join(groups))
+    return [(places[a][0], places[b - 1][1], new[places[a][0] : places[b - 1][1]]) for _, (a, b), _ in cards]
 
 
 def _phone(m: re.Match, key: bytes, undo: bool) -> str | None:
@@ -137,9 +193,11 @@ KINDS = {
     "date": (r"(?<![\d./-])(?P<a>\d{4}|\d{2})(?P<mark>[-/.])(?P<b>\d{2})(?P=mark)(?P<c>\d{4}|\d{2})(?![/-]?\d)", _date),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)", _social),
     "phone": (r"(?<![\d+])(?:\+?1[ .-]?)?(?P<national>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)", _phone),
-    "card": (r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![ -]?\d)", _card),
 }
+#: All kinds in the order of their counts.
+NAMES = (*KINDS, "card")
 _PATTERNS = {kind: (re.compile(pattern, re.ASCII), replace) for kind, (pattern, replace) in KINDS.items()}
+_DIGIT_GROUPS = re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,}", re.ASCII)
 _ANY = re.compile(r"[0-9]{2}|@")
 
 
@@ -157,6 +215,17 @@ def pseudonymize(text: str | None, key: bytes, undo: bool = False) -> tuple[str
             if new is not None:
                 found.append((m.start(), m.end(), new))
                 counts[kind] += 1
+    rest = text
+    if found:  # cards may stand right beside other values
+        pieces, at = [], 0
+        for a, b, _ in sorted(found):
+            pieces += [text[at:a], "_" * (b - a)]
+            at = b
+        rest = "".join(pieces) + text[at:]
+    for m in _DIGIT_GROUPS.finditer(rest):
+        cards = _cards(m[0], key, undo)
+        found += [(m.start() + a, m.start() + b, new) for a, b, new in cards]
+        counts["card"] += len(cards)
     out, at = [], 0
     for a, b, new in sorted(found):
         out += [text[at:a], new]
@@ -174,8 +243,8 @@ def pseudonymize_texts(docs: DataFrame, key: str, id_col: str = "doc_id", text_c
     def replace(batch: pa.RecordBatch) -> dict:
         found = [pseudonymize(t, secret) for t in batch.column("text").to_pylist()]
         return {"doc_id": batch.column("doc_id"), "text": [t for t, _ in found],
-                "n_replaced": [c.total() for _, c in found]} | {f"n_{k}": [c[k] for _, c in found] for k in KINDS}
+                "n_replaced": [c.total() for _, c in found]} | {f"n_{k}": [c[k] for _, c in found] for k in NAMES}
 
     return map_columns(
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), replace,
-        "doc_id long, text string, " + ", ".join(f"n_{k} long" for k in KINDS) + ", n_replaced long")
+        "doc_id long, text string, " + ", ".join(f"n_{k} long" for k in NAMES) + ", n_replaced long")

@@ -1,3 +1,5 @@
+import random
+
 from staylens.llm.pseudonyms import permute, pseudonymize, pseudonymize_texts
 
 KEY = b"made up for the tests"
@@ -25,6 +27,28 @@ def test_values_keep_their_format_and_link():
     assert cards[0].replace(" ", "") == cards[1]
 
 
+def test_cards_beside_other_digits():
+    # Well-known test numbers, not real cards.
+    one, amex, plain = "4111 1111 1111 1111", "3782 822463 10005", "5555555555554444"
+    for text, n in ((f"{plain} 12/27", 1), (f"{one} 737", 1), (f"{one} {plain}", 2), (f"{one} {one} {amex} 1234", 3),
+                    (f"{plain} 12-05-2027", 1), (f"{one} 728-555-9785", 1), (f"no. 12 {amex} 09/28 {one}", 2),
+                    ("41 11 11 11 11 11 11 11", 1)):
+        new, counts = pseudonymize(text, KEY)
+        assert counts["card"] == n and not any(c in new for c in (one, amex, plain)), text
+        assert pseudonymize(new, KEY, undo=True) == (text, counts)
+    alone = pseudonymize(one, KEY)[0]
+    assert all(pseudonymize(one + rest, KEY)[0] == alone + rest for rest in (" 737", " 12/27", " 1234", " 12 27 737"))
+
+
+def test_any_digit_groups_can_be_restored():
+    rng = random.Random(5)
+    for _ in range(3000):  # made-up digits in groups that only cards have; some pass as cards
+        text = "".join("".join(rng.choices("0123456789", k=rng.choice((1, 4, 4, 4, 5, 6, 16)))) + rng.choice("  -/")
+                       for _ in range(rng.randint(3, 14)))
+        new, counts = pseudonymize(text, KEY)
+        assert pseudonymize(new, KEY, undo=True) == (text, counts)
+
+
 def test_clean_texts_and_odd_rows(spark):
     clean = "Version 4.0. of 2024, page 12-13; 4111111111111112, 2023-02-30, 999.1.1.1, 1.2.3.4.5 and a @ b."
     rows = [(1, None), (None, ""), (2, clean), (2, TEXT), (2, TEXT)]
