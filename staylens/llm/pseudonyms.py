@@ -4,7 +4,8 @@ A value is found by its format and checked (card checksum, real calendar date, n
 identifies it is read as one integer below the number of values of that format, and a Feistel network
 permutes these integers under a secret key.  Results outside the valid values are permuted again until they
 are valid, so the replacement is a permutation of the valid values: equal values get equal pseudonyms in
-every document, different ones stay different, and the key's owner can undo it.
+every document, different ones stay different, and the key's owner can undo it.  Phone numbers and addresses
+outside the ranges in use are permuted among themselves.
 """
 
 from __future__ import annotations
@@ -124,13 +125,12 @@ def _cards(run: str, key: bytes, undo: bool) -> list[tuple[int, int, str]]:
     return [(places[a][0], places[b - 1][1], new[places[a][0] : places[b - 1][1]]) for _, (a, b), _ in cards]
 
 
-def _phone(m: re.Match, key: bytes, undo: bool) -> str | None:
+def _phone(m: re.Match, key: bytes, undo: bool) -> str:
     digits = re.sub(r"\D", "", m["national"])
-    valid = lambda v: v // 10**9 >= 2 and v // 10**6 % 10 >= 2  # area and exchange begin with 2 to 9
-    if len(digits) != 10 or not valid(int(digits)):
-        return None
-    new = permute(int(digits), 10**10, key, "phone", undo, valid)
-    return m[0][: m.start("national") - m.start()] + _refill(m["national"], str(new))
+    usual = lambda v: v // 10**9 >= 2 and v // 10**6 % 10 >= 2  # area and exchange begin with 2 to 9
+    kind = usual(int(digits))
+    new = permute(int(digits), 10**10, key, "phone", undo, lambda v: usual(v) == kind)
+    return m[0][: m.start("national") - m.start()] + _refill(m["national"], f"{new:010d}")
 
 
 def _social(m: re.Match, key: bytes, undo: bool) -> str | None:
@@ -144,11 +144,12 @@ def _social(m: re.Match, key: bytes, undo: bool) -> str | None:
 
 def _address(m: re.Match, key: bytes, undo: bool) -> str | None:
     parts = [int(x) for x in m[0].split(".")]
-    valid = lambda v: 0 < v >> 24 < 224
-    value = int.from_bytes(bytes(parts)) if max(parts) < 256 else 0
-    if not valid(value):
+    if max(parts) > 255:
         return None
-    return ".".join(map(str, permute(value, 1 << 32, key, "address", undo, valid).to_bytes(4)))
+    usual = lambda v: 0 < v >> 24 < 224
+    value = int.from_bytes(bytes(parts))
+    kind = usual(value)
+    return ".".join(map(str, permute(value, 1 << 32, key, "address", undo, lambda v: usual(v) == kind).to_bytes(4)))
 
 
 def _email(m: re.Match, key: bytes, undo: bool) -> str:
@@ -225,7 +226,7 @@ def pseudonymize(text: str | None, key: bytes, undo: bool = False) -> tuple[str
     for m in _DIGIT_GROUPS.finditer(rest):
         cards = _cards(m[0], key, undo)
         found += [(m.start() + a, m.start() + b, new) for a, b, new in cards]
-        counts["card"] += len(cards)
+        counts.update(["card"] * len(cards))
     out, at = [], 0
     for a, b, new in sorted(found):
         out += [text[at:a], new]

@@ -49,6 +49,16 @@ def test_any_digit_groups_can_be_restored():
         assert pseudonymize(new, KEY, undo=True) == (text, counts)
 
 
+def test_values_outside_the_usual_ranges():
+    # Invented numbers and addresses.
+    values = ["+1 (017) 555-7713", "(728) 155-9785", "000-000-0000", "240.12.3.4", "255.255.255.255", "0.1.2.3"]
+    text = "; ".join(values)
+    new, counts = pseudonymize(text, KEY)
+    assert counts == {"phone": 3, "address": 3} and not any(v in new for v in values)
+    assert [len(v) for v in new.split("; ")[:3]] == [len(v) for v in values[:3]]
+    assert pseudonymize(new, KEY, undo=True) == (text, counts)
+
+
 def test_clean_texts_and_odd_rows(spark):
     clean = "Version 4.0. of 2024, page 12-13; 4111111111111112, 2023-02-30, 999.1.1.1, 1.2.3.4.5 and a @ b."
     rows = [(1, None), (None, ""), (2, clean), (2, TEXT), (2, TEXT)]
