@@ -15,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
@@ -202,21 +202,39 @@ class _Scorer(dict):
 def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModels | None:
     """Train on labelled texts; None if there are none.
 
-    The sample holds whole distinct texts, chosen by their hash, of about TRAINING_CHARS characters a language.
-    A tenth of them is held back to set each language's limit for rejection.  Spark counts the words; what
-    reaches the driver is the sample's distinct words.
+    The sample holds whole distinct texts with letters: for each language those with the smallest hashes, at
+    least one, until they have about TRAINING_CHARS characters.  A tenth of them, or up to a quarter where they
+    are few, but never the first one, is held back to set the language's limit for rejection.  Spark counts the
+    words; what reaches the driver is the sample's distinct words.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        "lang is not null and text is not null")
-    sizes = {r.lang: r.chars for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()}
-    if not any(sizes.values()):
+    place = F.pmod(F.col("hash"), F.lit(1 << 30)) + 1
+    rows = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+            .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+            .withColumn("hash", F.xxhash64("text")).withColumn("place", place))
+    # Steps of 4 % in place, so that their number is bounded and each adds little to the sample.
+    steps = (rows.select("lang", "hash", "place", F.length("text").alias("chars")).distinct()
+             .groupBy("lang", F.floor(F.log2("place") * 16).alias("step"))
+             .agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.min("place").alias("first"), F.max("place").alias("last")))
+    first, last, chars, texts = {}, {}, Counter(), Counter()
+    for r in sorted(steps.collect(), key=lambda r: (r.lang, r.step)):
+        if chars[r.lang] < TRAINING_CHARS:
+            first.setdefault(r.lang, r["first"])
+            last[r.lang] = r["last"]
+            texts[r.lang] += r.n
+        chars[r.lang] += r.chars
+    if not first:
         return None
-    rate = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                          for x in (lang, min(1.0, TRAINING_CHARS / max(n, 1)))])[F.col("lang")]
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.withColumn("share", chance / rate).where("share < 1").distinct()
+    # About 15 texts give a limit where a tenth would be too few.
+    share = {lang: max(0.1, min(0.25, 15 / n)) for lang, n in texts.items()}
+
+    def of_language(values: dict) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
+
+    chance = F.pmod(F.shiftright("hash", 30), F.lit(1000)) / 1000
+    learned = (chance >= of_language(share)) | (F.col("place") == of_language(first))
+    sample = rows.where(F.col("place") <= of_language(last)).select("lang", "text", learned.alias("learned")).distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    counts = (sample.where("share < 0.9").select("lang", words.alias("word"))
+    counts = (sample.where("learned").select("lang", words.alias("word"))
               .groupBy("lang", "word").count().toLocalIterator())
     vocabulary: dict[str, Counter] = {}
     for r in counts:
@@ -225,7 +243,7 @@ def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -
     models = LanguageModels(languages, [train(vocabulary[x]) for x in languages], [np.inf] * len(languages))
     scorer = _Scorer(models)
     seen: dict[str, list[float]] = {x: [] for x in languages}
-    for r in sample.where("share >= 0.9 and length(text) >= 20").select("lang", "text").toLocalIterator():
+    for r in sample.where("not learned and length(text) >= 20").select("lang", "text").toLocalIterator():
         bits = scorer.entropies([r.text])[0]
         if bits is not None and r.lang in seen and languages[int(bits.argmin())] == r.lang:
             seen[r.lang].append(float(bits.min()))

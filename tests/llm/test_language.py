@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from staylens.llm import language
 from staylens.llm.language import LanguageModels, identify, learn, train
 
 
@@ -31,3 +32,15 @@ def test_held_out_accuracy_and_rejection(spark):
     assert found[3].lang_pred in models.languages and not found[3].accepted
     assert learn(docs.limit(0)) is None
     assert {r.lang_pred for r in identify(odd, None).collect()} == {"und"}
+
+
+def test_every_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_CHARS", 2000)
+    # Made-up texts: many copies of one beside a few others, a few long ones, and a single one beside digits.
+    rows = [("aa", "copied words " * 20)] * 2000 + [("aa", f"plain text {'abcdefgh'[k]} " * 10) for k in range(8)]
+    rows += [(f"long{k}", f"some chapter of book {'abcdefgh'[k]} " * 20_000) for k in range(8)]
+    rows += [("one", "single")] + [("one", str(k)) for k in range(50)] + [("none", "12"), (None, "text")]
+    models = learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert models.languages == ["aa", *(f"long{k}" for k in range(8)), "one"]
+    words = spark.createDataFrame([("plain text",)], "text string")
+    assert identify(words, models).first().lang_pred == "aa"
