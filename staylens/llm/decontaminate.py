@@ -188,9 +188,13 @@ def _search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], window
                     key = np.unique(key, axis=0)
                     if not near and len(key):  # overlapping windows of an item become one range
                         opens = np.ones(len(key), bool)
-                        opens[1:] = (key[1:, :2] != key[:-1, :2]).any(axis=1) | (key[1:, 2] > key[:-1, 3] + 1)
+                        opens[1:] = (key[1:, :2] != key[:-1, :2]).any(axis=1)
+                        # Furthest end so far within each document and item: a range may lie inside an earlier one.
+                        shift = np.cumsum(opens) << 32
+                        ends = np.maximum.accumulate(key[:, 3] + shift) - shift
+                        opens[1:] |= key[1:, 2] > ends[:-1] + 1
                         at = np.flatnonzero(opens)
-                        key = np.column_stack([key[at, :3], np.append(key[at[1:] - 1, 3], key[-1, 3])])
+                        key = np.column_stack([key[at, :3], np.append(ends[at[1:] - 1], ends[-1])])
                     out += [(int(d), distinct[i], near, int(f), int(e)) for d, i, f, e in key]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["segment"]] * len(out), pa.int64()), *(

@@ -75,3 +75,8 @@ def test_proximity_and_empty_tables(spark):
     assert all(r.n_hit == 0 for r in find_passages(index, items.limit(0)).collect())
     empty = build_index(spark.createDataFrame([], "doc_id long, text string"))
     assert find_passages(empty, items).collect() == []
+
+
+def test_short_item_inside_a_longer_one_with_the_same_id(spark):
+    item = "one two three four five six seven eight nine ten"
+    check(spark, [(1, item), (2, item + " and two three")], [(1, item), (1, "two three"), (None, item), (None, "six")])
