@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    decontaminate, language, linktrust, neardup, packing, pseudonyms, repetition, secrets, unigram, warc,
+    decontaminate, language, linktrust, neardup, packing, pseudonyms, quality, repetition, secrets, unigram,
+    warc,
 )
 
 
@@ -86,3 +87,14 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal values replaced; the key comes from PSEUDONYM_KEY where that is set."""
     return pseudonyms.pseudonymize_texts(_table(spark, folder, "documents"),
                                          os.environ.get("PSEUDONYM_KEY", "not a secret"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones and marked for the rest."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", F.floor(F.log2("n_chars")).alias("size_class"),
+        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"))
+    labelled = docs.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    scored = quality.score_texts(docs, quality.learn(labelled, "quality", metadata=("size_class",)))
+    return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
