@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.support import map_columns, utf8
+from staylens.llm.support import map_columns, stored, utf8
 from staylens.llm.words import FOLDED, hash_spans, word_spans
 from staylens.session import ship_package
 
@@ -118,17 +118,23 @@ def _with_metadata(docs: DataFrame, metadata: tuple[str, ...]) -> list:
     return [F.col("text"), F.array(*given).cast("array<string>").alias("_metadata")]
 
 
-def learn(labelled: DataFrame, label: str = "label", metadata: tuple[str, ...] = (),
+def learn(docs: DataFrame, labels: DataFrame, label: str = "label", metadata: tuple[str, ...] = (),
           training_chars: int = TRAINING_CHARS) -> FactorisationMachine:
-    """Learn from rows (doc_id, text, ``label`` 0 or 1, metadata columns); rows with a null label are left out.
+    """Learn from the texts of ``docs`` (doc_id, text, metadata columns) that ``labels`` (doc_id, ``label`` 0 or 1) names.
 
-    About ``training_chars`` characters are learned from.  Without any rows, every score will be near one half.
+    Null labels are left out; a document with several counts by their mean.  About ``training_chars`` characters
+    are learned from.  Without any labelled texts, every score will be near one half.
     """
-    rows = labelled.where(F.col(label).isNotNull())
-    total = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).first()[0] or 0
     place = F.xxhash64("doc_id")
+    # Every text counts as 1,000 characters at least, so few enough ids are chosen to send them to all tasks.
+    sizes = docs.select("doc_id", F.greatest(F.length("text"), F.lit(1000)).alias("size"))
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("_label"))
+    labelled = stored(sizes.join(known, "doc_id").groupBy("doc_id").agg(F.sum("size").alias("size"),
+                                                                       F.first("_label").alias("_label")), "labelled")
+    total = labelled.agg(F.sum("size")).first()[0] or 0
     if total > training_chars:
-        rows = rows.where(F.pmod(place, F.lit(1 << 20)) < int((1 << 20) * training_chars / total))
+        labelled = labelled.where(F.pmod(place, F.lit(1 << 20)) < int((1 << 20) * training_chars / total))
+    rows = docs.join(F.broadcast(labelled.select("doc_id", "_label")), "doc_id")
 
     def extract(batch: pa.RecordBatch) -> dict:
         found = [features(t, m) for t, m in zip(utf8(batch.column("text")), batch.column("_metadata").to_pylist(),
@@ -136,7 +142,7 @@ def learn(labelled: DataFrame, label: str = "label", metadata: tuple[str, ...] =
         return {"place": batch.column("place"), "label": batch.column("label"), "ids": [f[0] for f in found],
                 "values": [f[1].astype(np.float32) for f in found]}
 
-    table = map_columns(rows.select(place.alias("place"), F.col(label).cast("double").alias("label"),
+    table = map_columns(rows.select(place.alias("place"), F.col("_label").alias("label"),
                                     *_with_metadata(rows, metadata)), extract,
                         "place long, label double, ids array<int>, values array<float>").toArrow()
     table = table.sort_by([("place", "ascending"), ("label", "ascending")]).combine_chunks()

@@ -94,7 +94,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select(
         "doc_id", "text", F.floor(F.log2("n_chars")).alias("size_class"),
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"))
-    labelled = docs.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality.score_texts(docs, quality.learn(labelled, "quality", metadata=("size_class",)))
+    model = quality.learn(docs.where("not held_out"), _table(spark, folder, "labels"), "quality", ("size_class",))
+    scored = quality.score_texts(docs, model)
     return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -33,7 +33,7 @@ def test_pairs_match_brute_force():
 
 def test_held_out_accuracy(spark):
     train = spark.createDataFrame(documents(800), SCHEMA)
-    model = learn(train, metadata=("kind",))
+    model = learn(train, train.union(train.limit(3)), metadata=("kind",))
     rows = documents(300, first=10_000)
     odd = [(1, None, None, None, None), (2, "", 0, "x", "a"), (None, rows[0][1], 0, rows[0][3], ""),
            (None, rows[0][1], 1, rows[0][3], ""), (3, "word " * 400_000, 1, "y", "")]
@@ -46,10 +46,10 @@ def test_held_out_accuracy(spark):
 
 def test_sampling_and_empty_tables(spark):
     train = spark.createDataFrame(documents(400), SCHEMA)
-    part = learn(train, training_chars=30_000)
+    part = learn(train, train, training_chars=100_000)
     found = score_texts(train, part).collect()
     assert sum((r.score >= 0.5) == bool(row[2]) for r, row in zip(found, documents(400))) > 350
-    untrained = learn(train.limit(0))
+    untrained = learn(train.limit(0), train)
     assert all(abs(r.score - 0.5) < 0.01 for r in score_texts(train, untrained).collect())
     assert score_texts(train.limit(0), untrained).collect() == []
 
