@@ -208,13 +208,15 @@ def pseudonymize(text: str | None, key: bytes, undo: bool = False) -> tuple[str
     if not text or not _ANY.search(text):
         return text, counts
     found: list[tuple[int, int, str]] = []
+    taken = bytearray(len(text))
     for kind, (pattern, replace) in _PATTERNS.items():
         for m in pattern.finditer(text):
-            if any(m.start() < b and a < m.end() for a, b, _ in found):
+            if taken.find(1, *m.span()) >= 0:
                 continue
             new = replace(m, key, undo)
             if new is not None:
                 found.append((m.start(), m.end(), new))
+                taken[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                 counts[kind] += 1
     rest = text
     if found:  # cards may stand right beside other values

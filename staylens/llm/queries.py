@@ -84,9 +84,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal values replaced; the key comes from PSEUDONYM_KEY where that is set."""
+    """Every document with personal values replaced.
+
+    The key is PSEUDONYM_KEY, which links values across runs; without it, each run has a random key of its own.
+    """
     return pseudonyms.pseudonymize_texts(_table(spark, folder, "documents"),
-                                         os.environ.get("PSEUDONYM_KEY", "not a secret"))
+                                         os.environ.get("PSEUDONYM_KEY") or os.urandom(24).hex())
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,10 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "sec
              "apikey": 1.0, "credential": 1.0, "credentials": 1.0, "bearer": 1.0, "auth": 0.6, "key": 0.6,
              "private": 0.4, "access": 0.3, "signature": 0.4, "salt": 0.5, "pin": 0.4}
 
+#: Names that end in one of these words say where a credential lies or what it is called, not what it is.
+ABOUT = {"path", "file", "filename", "dir", "directory", "folder", "url", "uri", "name", "type", "length", "size"}
+
+_PATH = re.compile(r"(?:[A-Za-z]:|~|\.{1,2})?[/\\][\w .-]+(?:[/\\][\w .-]*)+")
 _ASSIGN = re.compile(
     r"""(?P<name>[A-Za-z_][A-Za-z0-9_.\-]{0,99})["'\]]{0,2}[ \t]*(?::=|=>|==?|:)[ \t]*(?=["'`A-Za-z0-9+/_$({])""")
 _TERM = re.compile(r""""(?P<d>[^"\\\n]*(?:\\.[^"\\\n]*)*)"|'(?P<s>[^'\\\n]*(?:\\.[^'\\\n]*)*)'|`(?P<b>[^`\n]*)`"""
@@ -43,7 +49,9 @@ _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 def _sensitivity(name: str) -> float:
     words = [w.lower() for w in _NAME_WORDS.findall(name)]
-    return min(1.0, sum({w: SENSITIVE.get(w, 0.0) for w in words}.values())) if words else 0.0
+    if not words or words[-1] in ABOUT:
+        return 0.0
+    return min(1.0, sum({w: SENSITIVE.get(w, 0.0) for w in words}.values()))
 
 
 def _randomness(literal: str) -> float:
@@ -69,7 +77,9 @@ def named_literals(text: str) -> list[tuple[int, int]]:
             kind = term.lastgroup
             if kind == "word" and term[kind] in latest:
                 taken.append(latest[term[kind]])
-            elif term[kind] and "://" not in term[kind]:
+            elif kind == "word" and not re.search("[0-9]", term[kind]):
+                pass  # the name of something else
+            elif term[kind] and "://" not in term[kind] and not _PATH.fullmatch(term[kind]):
                 spans.append(term.span(kind))
             joined = _JOIN.match(text, term.end())
             if not joined:
@@ -89,15 +99,18 @@ def named_literals(text: str) -> list[tuple[int, int]]:
 
 
 def scan(text: str | None) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all findings in order; kind 3 marks those of the lexer outside the base ones."""
+    """(start, kind, end) of all findings in order; kind 3 marks those of the lexer that no base one covers."""
     text = text or ""
     found = []
     for kind, (_, pattern, group, least) in enumerate(BASE):
         if kind == 2 and not _HEX_RUN.search(text):
             continue
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    known = list(found)
-    found += [(a, 3, b) for a, b in named_literals(text) if not any(s < b and a < e for s, _, e in known)]
+    found.sort()
+    starts = [s for s, _, _ in found]
+    reach = [0, *accumulate((e for _, _, e in found), max)]
+    # A literal that goes on after a base finding is kept beside it, so that nothing of it is left in the text.
+    found += [(a, 3, b) for a, b in named_literals(text) if reach[bisect_right(starts, a)] < b]
     return sorted(found)
 
 
@@ -130,7 +143,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace each finding by ``[kind]`` and keep all rows and columns; null texts stay null."""
+    """Replace each finding by ``[kind]``, overlapping ones together; null texts, all rows and columns stay."""
     def masked(text: str | None) -> str | None:
         found = scan(text)
         if not found:
