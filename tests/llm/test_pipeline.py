@@ -31,3 +31,21 @@ def test_empty_table(spark, odd, monkeypatch):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     for _, stage in STAGES:
         assert stage(spark, docs, odd).collect() == []
+
+
+def test_only_the_result_stays(spark, odd):
+    from staylens.llm.support import stored_paths
+
+    earlier = corpus_pipeline.stored(spark.range(3), "earlier")
+    before = stored_paths()
+    result = corpus_pipeline.run(spark, odd)
+    assert stored_paths()[:-1] == before and stored_paths()[-1].rpartition("/")[2].startswith("packing-")
+    assert earlier.count() == 3 and result.count() > 0
+
+
+def test_rows_that_share_an_id_are_judged_alone(spark, odd):
+    passage = spark.read.parquet(os.path.join(odd, "benchmark.parquet")).where("length(text) > 200").first().text
+    rows = [(1, passage), (1, "clean"), (None, passage), (None, None), (2, "clean"), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, odd).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[1], *rows[3:]], key=str)
