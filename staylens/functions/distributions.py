@@ -8,8 +8,10 @@ Python round trip.  The reflective call returns text, hence the casts.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,54 +63,50 @@ def f_sf(f, d1, d2) -> Column:
         ok, _call(_BETA, "regularizedBeta", d2 / (d2 + d1 * f), d2 / F.lit(2.0), d1 / F.lit(2.0)))
 
 
-# --- Student t quantile (used per group, so plain Python on small inputs) ---
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """Regularized incomplete beta function, by its power series with positive terms.
-
-    The series is used on the side of the mean where its terms shrink; the other side is the complement.
-    """
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    if x > (a + 1.0) / (a + b + 2.0):
-        return 1.0 - regularized_beta(1.0 - x, b, a)
-    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    total = term = 1.0
-    n = 0
-    while term > 1e-17 * total:
-        term *= x * (a + b + n) / (a + 1.0 + n)
-        total += term
-        n += 1
-    return math.exp(scale) * total / a
+def f_tail(f: float, d1: float, d2: float) -> float:
+    """Upper tail of F(d1, d2) for one value on the driver, by the same routine as ``f_sf``; NaN where undefined."""
+    if not (f == f and d1 > 0 and d2 > 0):
+        return float("nan")
+    beta = SparkContext._active_spark_context._jvm.org.apache.commons.math3.special.Beta
+    return 1.0 if f <= 0 else float(beta.regularizedBeta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0))
+
 
+#: From this many degrees of freedom on, the quantile's expansion is exact to about 13 digits.
+_MANY = 400
 
-def t_cdf(t: float, dof: float) -> float:
-    tail = 0.5 * regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
-    return 1.0 - tail if t > 0 else tail
+
+def t_cdf(t: float, dof: int) -> float:
+    """Student's t distribution for a whole number of degrees of freedom, as a finite sum in the angle of t."""
+    angle = math.atan(t / math.sqrt(dof))
+    sine, square = math.sin(angle), math.cos(angle) ** 2
+    odd = dof % 2
+    term, total = (math.cos(angle) if odd else 1.0), 0.0
+    for k in range(odd, dof - 1, 2):
+        total += term
+        term *= square * (k + 1) / (k + 2)
+    return 0.5 + ((angle + sine * total) / math.pi if odd else sine * total / 2)
 
 
-def t_ppf(q: float, dof: float) -> float:
-    """Quantile of Student's t by bisection on the exact CDF."""
-    if dof is None or not dof > 0 or not 0.0 < q < 1.0:
+def t_ppf(q: float, dof: int) -> float:
+    """Quantile of Student's t; its cost has a fixed bound, whatever the degrees of freedom."""
+    if not dof or dof < 1 or not 0.0 < q < 1.0:
         return float("nan")
-    if q == 0.5:
-        return 0.0
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, dof) > q:
-        lo *= 2.0
-    while t_cdf(hi, dof) < q:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, dof) < q:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, abs(mid)):
+    if q < 0.5:
+        return -t_ppf(1 - q, dof)
+    z = NormalDist().inv_cdf(q)
+    if dof >= _MANY:  # expansion around the normal quantile in powers of 1 / dof
+        terms = ((z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+                 (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160)
+        return z + sum(g / dof ** (k + 1) for k, g in enumerate(terms))
+    low, high = z, 2 * z + 1
+    while t_cdf(high, dof) < q:
+        low, high = high, 2 * high
+    while high - low > 1e-14 * high:
+        middle = (low + high) / 2
+        if middle in (low, high):
             break
-    return 0.5 * (lo + hi)
+        low, high = (middle, high) if t_cdf(middle, dof) < q else (low, middle)
+    return (low + high) / 2
 
 
 def t_quantile(q: float):
@@ -124,6 +122,6 @@ def t_quantile(q: float):
 
     @F.pandas_udf(T.DoubleType())
     def _tq(dof: pd.Series) -> pd.Series:
-        return dof.map(lambda d: t_ppf(q, float(d)) if pd.notna(d) and d > 0 else None).astype("float64")
+        return dof.map(lambda d: t_ppf(q, int(d)) if pd.notna(d) and d > 0 else None).astype("float64")
 
     return _tq

@@ -17,22 +17,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.distributions import regularized_beta, t_ppf
+from staylens.functions.distributions import f_tail, t_ppf
 from staylens.operators.ordering import bucket_of, cut_points, default_buckets
 
 
-def f_sf_value(f: float, d1: float, d2: float) -> float:
-    if not (f == f) or d1 <= 0 or d2 <= 0:
-        return float("nan")
-    if f <= 0:
-        return 1.0
-    return regularized_beta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0)
-
-
-def t_two_sided_value(t: float, dof: float) -> float:
-    return f_sf_value(t * t, 1.0, dof)
-
-
 @dataclass
 class Design:
     """Complete-case rows with the response and named term columns."""
@@ -122,7 +110,7 @@ def coefficient_rows(fit: OLSFit, confidence: float = 0.95) -> list[tuple]:
         b = float(fit.beta[i])
         se = math.sqrt(max(fit.cov_unscaled[i, i] * sigma2, 0.0)) if dof > 0 else float("nan")
         t = b / se if se and se == se else float("nan")
-        pv = t_two_sided_value(t, dof) if dof > 0 and t == t else float("nan")
+        pv = f_tail(t * t, 1, dof) if dof > 0 and t == t else float("nan")
         rows.append((name, _nn(b), _nn(se), _nn(t), _nn(pv), _nn(b - tq * se), _nn(b + tq * se)))
     return rows
 
@@ -136,34 +124,32 @@ def fit_stats_row(fit: OLSFit) -> tuple:
     r2 = 1.0 - fit.ssr / fit.sst if fit.sst > 0 else float("nan")
     adj = 1.0 - (1.0 - r2) * (n - 1) / (n - p) if n > p else float("nan")
     f = (r2 / (p - 1)) / ((1.0 - r2) / (n - p)) if p > 1 and n > p and r2 < 1 else float("nan")
-    fp = f_sf_value(f, p - 1, n - p) if f == f else float("nan")
+    fp = f_tail(f, p - 1, n - p) if f == f else float("nan")
     ll = -n / 2.0 * (math.log(2 * math.pi) + math.log(fit.ssr / n) + 1) if n > 0 and fit.ssr > 0 else float("nan")
     return (n, p - 1, n - p, _nn(r2), _nn(adj), _nn(f), _nn(fp), _nn(ll), _nn(2 * p - 2 * ll),
             _nn(p * math.log(n) - 2 * ll) if n > 0 else None)
 
 
-def _skew_z(b2: float, n: int) -> float:
-    y = b2 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-
-
-def _kurt_z(b2: float, n: int) -> float:
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(varb2)
-    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + math.sqrt(1 + 4.0 / (sb1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
+def omnibus(skew: float, kurtosis: float, n: int) -> float:
+    """D'Agostino and Pearson's omnibus statistic: squared normal scores of skewness and kurtosis, added up.
+
+    The score of skewness fits a Johnson SU curve to its distribution (D'Agostino 1970); that of kurtosis fits a
+    cube root of a chi-square variable (Anscombe and Glynn 1983).  NaN for fewer than eight values.
+    """
+    if n < 8 or skew != skew or kurtosis != kurtosis:
         return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    spread = 6 * (n - 2) / ((n + 1) * (n + 3))
+    fourth = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    curve = math.sqrt(2 * fourth - 2) - 1
+    skew_score = math.asinh(skew * math.sqrt((curve - 1) / (2 * spread))) / math.sqrt(math.log(curve) / 2)
+
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    standard = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    lean = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    dof = 6 + 8 / lean * (2 / lean + math.hypot(1, 2 / lean))
+    share = 2 / (9 * dof)
+    ratio = (1 - 2 / dof) / (1 + standard * math.sqrt(2 / (dof - 4)))
+    return skew_score**2 + (1 - share - math.cbrt(ratio)) ** 2 / share
 
 
 def diagnostics_row(design: Design, fit: OLSFit) -> tuple:
@@ -180,8 +166,8 @@ def diagnostics_row(design: Design, fit: OLSFit) -> tuple:
     jb = n / 6.0 * (skew ** 2 + (kurt - 3) ** 2 / 4.0)
     jbp = math.exp(-jb / 2.0) if jb == jb else float("nan")
     try:
-        k2 = _skew_z(skew, n) ** 2 + _kurt_z(kurt, n) ** 2
-    except (ValueError, ZeroDivisionError):
+        k2 = omnibus(skew, kurt, n)
+    except ZeroDivisionError:
         k2 = float("nan")
     k2p = math.exp(-k2 / 2.0) if k2 == k2 else float("nan")
     dw = _ordered_diff_sq(e, design.key, "e") / float(mom["see"]) if mom["see"] else float("nan")

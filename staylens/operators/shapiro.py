@@ -31,6 +31,21 @@ def _upper_normal(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
+def _weights(n: int) -> np.ndarray:
+    """Weights of the differences between opposite order statistics, the outermost first.
+
+    They follow the expected normal scores.  The one or two outermost are corrected by polynomials in 1/sqrt(n);
+    the others are scaled so that all ``n`` weights together have length one.
+    """
+    if n == 3:
+        return np.array([math.sqrt(0.5)])
+    scores = np.array([-_N01.inv_cdf((i + 0.625) / (n + 0.25)) for i in range(n // 2)])
+    unit = scores / math.sqrt(2 * (scores @ scores))
+    outer = np.array([unit[k] + _poly(c, n**-0.5) for k, c in enumerate((C1, C2)[: 1 if n <= 5 else 2])])
+    inner = scores[len(outer) :]
+    return np.concatenate((outer, inner * math.sqrt((1 - 2 * (outer @ outer)) / (2 * (inner @ inner)))))
+
+
 def shapiro_wilk(values) -> tuple[float | None, float | None]:
     """Return (W, p) for a sample of at least 3 values that are not all equal."""
     x = np.sort(np.asarray(values, dtype="float64"))
@@ -38,23 +53,7 @@ def shapiro_wilk(values) -> tuple[float | None, float | None]:
     if n < 3 or x[0] == x[-1]:
         return None, None
     half = n // 2
-    if n == 3:
-        a = np.array([math.sqrt(0.5)])
-    else:
-        m = np.array([_N01.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, half + 1)])
-        summ2 = 2.0 * float(np.sum(m * m))
-        ssumm2 = math.sqrt(summ2)
-        rsn = 1.0 / math.sqrt(n)
-        a1 = _poly(C1, rsn) - m[0] / ssumm2
-        if n > 5:
-            a2 = -m[1] / ssumm2 + _poly(C2, rsn)
-            fac = math.sqrt((summ2 - 2.0 * m[0] ** 2 - 2.0 * m[1] ** 2) / (1.0 - 2.0 * a1 ** 2 - 2.0 * a2 ** 2))
-            a = -m / fac
-            a[0], a[1] = a1, a2
-        else:
-            fac = math.sqrt((summ2 - 2.0 * m[0] ** 2) / (1.0 - 2.0 * a1 ** 2))
-            a = -m / fac
-            a[0] = a1
+    a = _weights(n)
     diffs = x[::-1][:half] - x[:half]
     num = float(np.dot(a, diffs)) ** 2
     ss = float(np.sum((x - x.mean()) ** 2))

@@ -1,12 +1,16 @@
 """Values at the edges: nulls against values, constant groups, empty groups and text that only looks like numbers."""
 
+import time
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.functions.distributions import regularized_beta
+from staylens.functions.distributions import f_tail, t_ppf
 from staylens.functions.parsing import parse_currency
 from staylens.operators.hypothesis import mann_whitney
 from staylens.operators.quality import key_audit
+from staylens.operators.regression import omnibus
 from staylens.plans import model
 
 
@@ -37,11 +41,31 @@ def test_only_plain_numbers_are_prices(spark):
     assert found == [1250.0, None, None, None, None, None, None, None, 7.0, -3.5]
 
 
-def test_incomplete_beta():
-    assert regularized_beta(0.3, 1, 1) == pytest.approx(0.3)
-    assert regularized_beta(0.5, 7, 7) == pytest.approx(0.5)
-    assert regularized_beta(0.2, 2, 3) == pytest.approx(0.1808)
-    assert regularized_beta(0.999, 5000, 0.5) == pytest.approx(1 - regularized_beta(0.001, 0.5, 5000))
+def test_tails_cost_the_same_at_any_size(spark):
+    """Quantiles as in published tables; the two-sided tail of a quantile gives its level back."""
+    published = {1: 12.7062047364, 2: 4.30265272975, 10: 2.22813885196, 30: 2.04227245630, 120: 1.97993040508}
+    for dof, wanted in published.items():
+        assert t_ppf(0.975, dof) == pytest.approx(wanted, rel=1e-10) and t_ppf(0.025, dof) == -t_ppf(0.975, dof)
+    f_tail(1.0, 2, 3)
+    began = time.perf_counter()
+    for dof in (10, 399, 400, 10_000, 10**6, 10**9):
+        for level in (0.9, 0.95, 0.999):
+            assert f_tail(t_ppf((1 + level) / 2, dof) ** 2, 1, dof) == pytest.approx(1 - level, rel=1e-6)
+    assert time.perf_counter() - began < 18 * 0.02
+    assert f_tail(4.10282101, 2, 10) == pytest.approx(0.05, rel=1e-6)
+
+
+def test_omnibus_of_symmetric_and_skewed_values():
+    symmetric = omnibus(0.0, 3.0, 200)
+    assert symmetric == pytest.approx(omnibus(1e-12, 3.0, 200)) and symmetric < 0.2
+    assert omnibus(0.5, 3.0, 200) == omnibus(-0.5, 3.0, 200) > 7
+    # Under normality the statistic is a chi-square with two degrees of freedom, whose mean is 2.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 100))
+    x -= x.mean(axis=1, keepdims=True)
+    m2, m3, m4 = ((x**k).mean(axis=1) for k in (2, 3, 4))
+    found = np.array([omnibus(s, k, 100) for s, k in zip(m3 / m2**1.5, m4 / m2**2, strict=True)])
+    assert found.mean() == pytest.approx(2, abs=0.2) and (found > 5.99).mean() == pytest.approx(0.055, abs=0.015)
 
 
 def test_star_schema_stores_its_tables(spark, sf01):
