@@ -108,6 +108,12 @@ def fact_listing(clean: DataFrame, hosts: DataFrame, areas: DataFrame) -> DataFr
     return renamed.select(*FACT_COLUMNS)
 
 
+def orphan_counts(fact: DataFrame) -> dict[str, int]:
+    """Fact rows without a host key and without an area key."""
+    return fact.agg(F.count_if(F.col("host_key").isNull()).alias("null_host_key"),
+                    F.count_if(F.col("neighbourhood_key").isNull()).alias("null_neighbourhood_key")).first().asDict()
+
+
 @dataclass
 class StarSchema:
     clean: DataFrame

@@ -10,9 +10,12 @@ really repeat.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.config import NA_TOKENS
 from staylens.functions import parsing as P
 
 
@@ -214,20 +217,36 @@ def collision_groups(df: DataFrame, group_cols: list[str], member_col: str) -> D
     return g.where(F.col("n_listings") >= 2).select(*group_cols, F.col("n_listings").cast("bigint"), "listing_ids")
 
 
-def head_samples(df: DataFrame, table_name: str, order_cols: list[str], n: int = 3) -> DataFrame:
-    """First ``n`` non-null values of every column in ``order_cols`` order, as text, repeats kept.
+def head_samples(df: DataFrame, table_name: str, order_cols: list[str], n: int = 3,
+                 na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """First ``n`` values of every column in ``order_cols`` order, as text, repeats kept.
 
-    A row-number limit per column is applied inside each map task before
-    the shuffle (a window group limit), so only ``n`` values per column and
-    task move, whatever the table size.
+    Null, NaN and the texts in ``na_tokens`` are no values.  Fractional numbers show all their digits and no
+    exponent (``4.0``, ``0.00001``).  The limit per column applies inside each map task before the shuffle (a window
+    group limit), so only ``n`` values per column and task move, whatever the table size.
     """
     from pyspark.sql import Window
 
+    kinds = dict(df.dtypes)
+    fractional = [c for c in df.columns if kinds[c] in ("double", "float")]
+
+    def value(c: str) -> Column:
+        if kinds[c] == "string":
+            return F.when(~_q(c).isin(*na_tokens), _q(c))
+        return F.when(~F.isnan(_q(c)), _q(c)).cast("string") if c in fractional else _q(c).cast("string")
+
     order = F.struct(*[F.col(c) for c in order_cols])
     long = df.select(order.alias("_o"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value")) for c in df.columns
+        F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in df.columns
     ])).alias("kv")).select("_o", "kv.column_name", "kv.value").where(F.col("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy("_o")
     top = long.withColumn("sample_rank", F.row_number().over(w)).where(F.col("sample_rank") <= n)
-    return top.select(F.lit(table_name).alias("table_name"), "column_name", F.col("sample_rank").cast("int"),
-                      F.col("value").alias("sample_text"))
+
+    @F.pandas_udf("string")
+    def digits(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: np.format_float_positional(float(t), trim="0"))
+
+    exact = top.where(F.col("column_name").isin(fractional)).withColumn("value", digits("value"))
+    return top.where(~F.col("column_name").isin(fractional)).union(exact).select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("sample_rank").cast("int"),
+        F.col("value").alias("sample_text"))

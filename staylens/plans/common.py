@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT, DatasetConfig
 from staylens.operators.cleaning import clean_listings
 from staylens.operators.dimensions import StarSchema, build_star_schema, dim_neighbourhood, listing_rows
+from staylens.session import checkpoint_dir
+from staylens.sources.sinks import replace_table
 from staylens.sources.tables import Snapshot
 
 
+def warehouse(spark: SparkSession, base: str) -> str:
+    """The folder for stored tables and reports of the snapshot at ``base``, the same one on every run."""
+    key = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/warehouse/{key}"
+
+
+def keep(spark: SparkSession, base: str, name: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` as a table of the snapshot, in place of what an earlier run stored, and return the table."""
+    return replace_table(df, warehouse(spark, base), name)
+
+
 def snapshot(spark: SparkSession, base: str) -> Snapshot:
     return Snapshot(spark, base)
 

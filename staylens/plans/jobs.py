@@ -25,17 +25,16 @@ from pyspark.sql import functions as F
 
 from staylens.config import DatasetConfig
 from staylens.operators import dimensions as D
-from staylens.operators import estimation as E
 from staylens.operators import prediction as M
 from staylens.operators import quality as Q
-from staylens.operators import regression as R
 from staylens.operators.amenities import amenity_flags
+from staylens.plans import estimation as EP
 from staylens.plans import regression as RP
 from staylens.plans import stats as ST
 from staylens.plans.common import valid_price
 from staylens.session import build_session
 from staylens.sources import files
-from staylens.sources.sinks import read_stored, register_tables, store_table, write_csv, write_json_document
+from staylens.sources.sinks import read_stored, register_tables, store_table, write_json_document
 from staylens.sources.tables import RAW_TABLES, read_table
 
 log = logging.getLogger("staylens")
@@ -85,9 +84,7 @@ def model(spark: SparkSession, source: str, warehouse: str, cfg: DatasetConfig,
         counts[name] = store_table(df, warehouse, name)
     register_tables(spark, warehouse, list(counts))
     fact = read_stored(spark, warehouse, "fact_listing")
-    orphans = fact.agg(F.count_if(F.col("host_key").isNull()).alias("null_host_key"),
-                       F.count_if(F.col("neighbourhood_key").isNull()).alias("null_neighbourhood_key")).collect()[0]
-    counts.update(orphans.asDict())
+    counts.update(D.orphan_counts(fact))
     log.info("star schema: %s", counts)
     store_table(amenity_flags(raw(spark, source, "listings", csv)), warehouse, "amenity_features")
     return counts
@@ -96,40 +93,12 @@ def model(spark: SparkSession, source: str, warehouse: str, cfg: DatasetConfig,
 def analyse(spark: SparkSession, warehouse: str, out: str) -> None:
     """Hypothesis tests, intervals, correlations and the regression, from the stored star schema."""
     fact = read_stored(spark, warehouse, "fact_listing")
-    areas = read_stored(spark, warehouse, "dim_neighbourhood")
-    calendar = read_stored(spark, warehouse, "calendar").withColumn(
-        "available", F.when(F.col("available"), "t").when(~F.col("available"), "f"))
     out = out.rstrip("/")
-    with_area = fact.join(areas.select("neighbourhood_key", "neighbourhood_name"), "neighbourhood_key")
-    write_json_document({"hypotheses": ST.suite(with_area, fact, calendar), "normality": ST.normality_of(fact)},
-                        f"{out}/hypothesis_test_results")
-    priced = valid_price(fact)
-    ci = E.mean_ci(priced, "room_type", "price").select(
-        "room_type", "n", F.col("mean").alias("mean_price"), F.col("ci_lower").alias("ci_mean_lower"),
-        F.col("ci_upper").alias("ci_mean_upper"), F.col("median").alias("median_price")).join(
-        E.bootstrap_median_ci(priced, "room_type", "price").select("room_type", "ci_median_lower", "ci_median_upper"),
-        "room_type")
-    write_csv(ci, f"{out}/ci_by_room_type", round_digits=2)
-    names = ["price", "accommodates", "bedrooms", "bathrooms", "minimum_nights", "review_scores_rating"]
-    corr = E.spearman_matrix(priced, "listing_id", names)
-    order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("variable_1"))
-    matrix = corr.groupBy("variable_1").pivot("variable_2", names).agg(F.first("rho"))
-    write_csv(matrix.orderBy(order).withColumnRenamed("variable_1", "variable"), f"{out}/correlation_matrix")
-    design = RP.design_of(fact)
-    fit = R.ols(design)
-    spark_rows = {
-        "coefficients": spark.createDataFrame(R.coefficient_rows(fit), "term string, estimate double, std_error double, "
-                                              "t_value double, p_value double, ci_lower double, ci_upper double"),
-        "fit": spark.createDataFrame([R.fit_stats_row(fit)], "n_obs bigint, df_model bigint, df_resid bigint, "
-                                     "r_squared double, adj_r_squared double, f_statistic double, f_p_value double, "
-                                     "log_likelihood double, aic double, bic double"),
-        "diagnostics": spark.createDataFrame([R.diagnostics_row(design, fit)], "n_obs bigint, residual_skew double, "
-                                             "residual_kurtosis double, jarque_bera double, jarque_bera_p double, "
-                                             "omnibus double, omnibus_p double, durbin_watson double, "
-                                             "condition_number double"),
-        "vif": spark.createDataFrame(R.vif_rows(fit), "term string, vif double, high_vif boolean"),
-    }
-    write_json_document(spark_rows, f"{out}/regression_results")
+    ST.publish_suite(fact, read_stored(spark, warehouse, "dim_neighbourhood"), read_stored(spark, warehouse, "calendar"),
+                     f"{out}/hypothesis_test_results")
+    EP.publish_intervals(valid_price(fact), f"{out}/ci_by_room_type")
+    EP.publish_correlations(valid_price(fact), f"{out}/correlation_matrix")
+    RP.publish_regression(RP.design_of(fact), f"{out}/regression_results")
 
 
 def predict(spark: SparkSession, warehouse: str, out: str) -> None:

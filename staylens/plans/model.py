@@ -3,66 +3,63 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.operators import dimensions as D
 from staylens.operators.cleaning import clean_listings
-from staylens.plans.common import snapshot
-from staylens.session import checkpoint_dir
+from staylens.plans.common import keep, snapshot
 from staylens.sources.files import type_calendar
-from staylens.sources.sinks import read_stored, register_tables, store_table
 
 log = logging.getLogger(__name__)
 
 
 def dim_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
-    """Area dimension: one row per distinct area name, keys in code-point order."""
-    return D.dim_neighbourhood(snapshot(spark, base).neighbourhoods)
+    """Area dimension: one row per distinct area name, keys in code-point order; stored."""
+    return keep(spark, base, "dim_neighbourhood", D.dim_neighbourhood(snapshot(spark, base).neighbourhoods))
 
 
 def dim_host(spark: SparkSession, base: str) -> DataFrame:
-    """Host dimension: one row per host, each attribute its first non-null value by listing id."""
-    return D.dim_host(clean_listings(snapshot(spark, base).listings))
+    """Host dimension: one row per host, each attribute its first non-null value by listing id; stored."""
+    return keep(spark, base, "dim_host", D.dim_host(clean_listings(snapshot(spark, base).listings)))
 
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
-    """Date dimension over the calendar's distinct dates."""
-    return D.dim_date(snapshot(spark, base).calendar)
+    """Date dimension over the calendar's distinct dates; stored."""
+    return keep(spark, base, "dim_date", D.dim_date(snapshot(spark, base).calendar))
 
 
-def star_schema(spark: SparkSession, base: str) -> DataFrame:
-    """Build the star schema, store its four tables, register them for SQL and return the fact table.
+def star_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Build the star schema on the stored calendar, store its four tables and register them for SQL.
 
     Orphans (fact rows without a host or area key) are logged.
     """
-    warehouse = f"{checkpoint_dir(spark).rstrip('/')}/star-schema-{uuid.uuid4().hex}"
-    store_table(calendar_ingest(spark, base), warehouse, "calendar")
     snap = snapshot(spark, base)
-    tables = D.build_star_schema(snap.listings, snap.neighbourhoods, read_stored(spark, warehouse, "calendar"))
-    names = {"dim_host": tables.dim_host, "dim_neighbourhood": tables.dim_neighbourhood,
-             "dim_date": tables.dim_date, "fact_listing": tables.fact}
-    for name, table in names.items():
-        store_table(table, warehouse, name)
-    register_tables(spark, warehouse, list(names))
-    fact = read_stored(spark, warehouse, "fact_listing")
-    log.info("orphans: %s", fact.agg(F.count_if(F.col("host_key").isNull()).alias("host"),
-                                     F.count_if(F.col("neighbourhood_key").isNull()).alias("area")).first())
-    return fact
+    built = D.build_star_schema(snap.listings, snap.neighbourhoods, calendar_ingest(spark, base))
+    tables = {"dim_host": built.dim_host, "dim_neighbourhood": built.dim_neighbourhood, "dim_date": built.dim_date,
+              "fact_listing": built.fact}
+    tables = {name: keep(spark, base, name, table) for name, table in tables.items()}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    log.info("orphans: %s", D.orphan_counts(tables["fact_listing"]))
+    return tables
+
+
+def star_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Build and store the star schema; returns the fact table."""
+    return star_tables(spark, base)["fact_listing"]
 
 
 def clean_listings_table(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned listings, stored so that later stages can read them."""
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/cleaned-{uuid.uuid4().hex}"
-    store_table(clean_listings(snapshot(spark, base).listings), folder, "clean_listings")
-    return read_stored(spark, folder, "clean_listings")
+    return keep(spark, base, "clean_listings", clean_listings(snapshot(spark, base).listings))
 
 
 def calendar_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The raw calendar typed, with boolean availability; repeated rows kept."""
-    return type_calendar(snapshot(spark, base).calendar)
+    """The raw calendar typed, with boolean availability and repeated rows kept; stored, its row count logged."""
+    calendar = keep(spark, base, "calendar", type_calendar(snapshot(spark, base).calendar))
+    log.info("stored %d calendar rows", calendar.count())
+    return calendar
 
 
 # Reference SQL (DuckDB dialect) for the dimensions and the typed calendar.

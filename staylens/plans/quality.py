@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from staylens.config import DEFAULT
 from staylens.operators import quality as Q
 from staylens.operators.cleaning import cleaning_audit as _cleaning_audit
-from staylens.plans.common import snapshot
+from staylens.operators.dimensions import orphan_counts
+from staylens.plans.common import keep, snapshot, star, warehouse
+from staylens.sources.sinks import write_json_document
 from staylens.sources.tables import RAW_TABLES
 
+log = logging.getLogger(__name__)
+
 _NA_TABLES = ("listings", "neighbourhoods")
 
 KEYS = (("listings", ("id",)), ("calendar", ("listing_id", "date")), ("reviews", ("id",)),
@@ -30,11 +35,19 @@ def column_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """Column profiles with each table's duplicate-row counts repeated on its rows."""
+    """Column profiles with each table's duplicate-row counts repeated on its rows.
+
+    They are stored, and published with the counts of broken rules as the JSON document ``data_quality_report``.
+    """
     snap = snapshot(spark, base)
     dups = _union([Q.duplicate_summary(snap.table(t)).withColumn("table_name", F.lit(t)) for t in RAW_TABLES])
     prof = column_profiles(spark, base)
-    return prof.join(dups.select("table_name", "duplicate_surplus", "duplicate_members"), "table_name", "left")
+    report = keep(spark, base, "column_profiles", prof.join(
+        dups.select("table_name", "duplicate_surplus", "duplicate_members"), "table_name", "left"))
+    write_json_document({"profiles": report, "rules": validate_rules(spark, base)},
+                        f"{warehouse(spark, base)}/data_quality_report",
+                        {"city": DEFAULT.city, "snapshot_date": DEFAULT.snapshot_date})
+    return report
 
 
 def duplicate_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -50,9 +63,13 @@ def validate_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, base: str) -> DataFrame:
-    """Area names missing from the lookup and listing ids missing from listings."""
+    """Area names missing from the lookup and listing ids missing from listings.
+
+    The number of listings that stay without a host or area key for it is logged.
+    """
     snap = snapshot(spark, base)
     listings = snap.listings
+    log.info("orphans: %s", orphan_counts(star(spark, base).fact))
     return _union([
         Q.orphan_values(listings, "neighbourhood_cleansed", snap.neighbourhoods, "neighbourhood",
                         "listings.neighbourhood_cleansed"),
@@ -91,6 +108,13 @@ def profile_samples(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, sample_rank int, sample_text string")
 
 
+def profile_samples_head(spark: SparkSession, base: str) -> DataFrame:
+    """The first three values of every column of listings and of the area lookup, repeats kept."""
+    snap = snapshot(spark, base)
+    return _union([Q.head_samples(snap.listings, "listings", ["id"]),
+                   Q.head_samples(snap.neighbourhoods, "neighbourhoods", ["neighbourhood"])])
+
+
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
     """What listings cleaning changed, counted over all rows."""
     return _cleaning_audit(snapshot(spark, base).listings)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from staylens.functions import parsing as P
 from staylens.operators import hypothesis as H
 from staylens.operators.ordering import value_ranks
-from staylens.plans.common import (calendar_nights, listings, listings_with_area, match_areas, snapshot,
-                                   valid_price)
+from staylens.plans.common import (calendar_nights, listings, listings_with_area, snapshot, valid_price,
+                                   warehouse)
+from staylens.plans.model import star_tables
 from staylens.session import settled
+from staylens.sources.sinks import current_table, write_json_document
 
 ENTIRE, PRIVATE = "Entire home/apt", "Private room"
 
@@ -55,7 +57,8 @@ def compare_areas(spark: SparkSession, base: str) -> DataFrame:
 
 def _weekend_rate(cal: DataFrame) -> DataFrame:
     nights = calendar_nights(cal)
-    r = H.chi_square_2x2(nights, (F.dayofweek("date") - 1).isin(0, 6), P.is_t("available"))
+    available = F.col("available") if dict(cal.dtypes)["available"] == "boolean" else P.is_t("available")
+    r = H.chi_square_2x2(nights, (F.dayofweek("date") - 1).isin(0, 6), available)
     return r.select("n_total", F.col("pct_first_row").alias("pct_available_weekend"),
                     F.col("pct_second_row").alias("pct_available_weekday"), "chi_square", "dof", "p_value",
                     "cramers_v")
@@ -67,12 +70,22 @@ def compare_weekend_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hypothesis_suite(spark: SparkSession, base: str) -> DataFrame:
-    """Headline results of the five tests, one row per hypothesis."""
-    snap = snapshot(spark, base)
-    fact = settled(listings(spark, base).select(
-        "price", "price_is_sentinel", "room_type", "review_scores_rating", "host_is_superhost", "number_of_reviews",
-        "neighbourhood_cleansed"))
-    return suite(match_areas(fact, snap.neighbourhoods), fact, snap.calendar)
+    """Headline results of the five tests on the star schema, one row per hypothesis.
+
+    They are published with the normality checks as the JSON document ``hypothesis_test_results``.
+    """
+    tables = star_tables(spark, base)
+    return publish_suite(tables["fact_listing"], tables["dim_neighbourhood"],
+                         current_table(spark, warehouse(spark, base), "calendar"),
+                         f"{warehouse(spark, base)}/hypothesis_test_results")
+
+
+def publish_suite(fact: DataFrame, areas: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
+    """Run the five tests over stored star-schema tables; write them and the normality checks as one document."""
+    with_area = fact.join(areas.select("neighbourhood_key", "neighbourhood_name"), "neighbourhood_key")
+    found = settled(suite(with_area, fact, calendar))
+    write_json_document({"hypotheses": found, "normality": normality_of(fact)}, path)
+    return found
 
 
 def suite(with_area: DataFrame, fact: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -24,6 +24,36 @@ def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{warehouse.rstrip('/')}/{name}")
 
 
+def _slots(spark: SparkSession, warehouse: str, name: str) -> list[tuple[int, str]]:
+    """The two folders of a table with the times when they were completed (0: never), the latest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = []
+    for slot in ("a", "b"):
+        path = f"{warehouse.rstrip('/')}/{name}/{slot}"
+        done = hadoop.Path(f"{path}/_SUCCESS")
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found.append((fs.getFileStatus(done).getModificationTime() if fs.exists(done) else 0, path))
+    return sorted(found, reverse=True)
+
+
+def replace_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Store ``df`` as the new state of a table and return that.
+
+    Two folders take turns, so ``df`` may read the table itself, and its last state stays readable until the new one
+    is complete, also when a write fails.
+    """
+    spark = df.sparkSession
+    path = _slots(spark, warehouse, name)[1][1]
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def current_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+    """The last complete state that ``replace_table`` stored, if there is one."""
+    completed, path = _slots(spark, warehouse, name)[0]
+    return spark.read.parquet(path) if completed else None
+
+
 def register_tables(spark: SparkSession, warehouse: str, names: list[str]) -> None:
     """Expose stored tables to SQL as temporary views of the same names."""
     for n in names:
