@@ -2,8 +2,9 @@
 
 ``build_index`` turns the corpus into segments: each holds the postings (term, positions) of about a million
 words of consecutive documents and is written as one row, so the index can be searched again for another
-benchmark without reading the texts.  ``find_passages`` takes the windows of all benchmark items as its query
-set, in blocks of bounded size.  In each segment it starts from the postings of a window's rarest term, shifts
+benchmark without reading the texts.  ``find_passages`` takes the distinct windows of all benchmark items as its
+query set, in blocks of bounded size; a window that thousands of items share is searched once, and these items are
+looked up once for all documents that hold it.  In each segment it starts from the postings of a window's rarest term, shifts
 them by the term's offset and intersects them with the other terms' postings, from rare to common.  With a slop
 of 0 that finds exact phrases; with a larger one each term may stand that many words from its place.
 """
@@ -11,6 +12,7 @@ of 0 that finds exact phrases; with a larger one each term may stand that many w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.support import stored, utf8
-from staylens.llm.words import ALPHANUMERIC, word_hashes
+from staylens.llm.words import ALPHANUMERIC, mix, word_hashes
 from staylens.session import ship_package
 
 SEGMENT_WORDS = 1_000_000
 #: Words of benchmark text that are sent to the executors at a time.
 BLOCK_WORDS = 500_000
+#: Places checked at once for the rest of a window.
+CANDIDATES = 1 << 22
 #: Unused positions between documents, so that no match crosses from one into the next.
 GAP = 64
 
@@ -31,7 +35,7 @@ _SEGMENT = pa.schema([("segment", pa.int64()), ("doc_ids", pa.list_(pa.int64()))
                       ("terms", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary())])
 _SEGMENT_DDL = ("segment long, doc_ids array<long>, n_words array<long>, terms binary, counts binary, "
                 "positions binary")
-_HIT_DDL = "segment long, doc long, item string, near boolean, first int, last int"
+_HIT_DDL = "segment long, doc long, holders long, near boolean, first int, last int"
 
 
 def _segment(number: int, doc_ids: list, words: list[np.ndarray]) -> pa.RecordBatch:
@@ -72,17 +76,33 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                   "positional-index")
 
 
-def _item_windows(items: list[tuple[str | None, np.ndarray]], length: int) -> tuple[list, np.ndarray, np.ndarray]:
-    """Item, word hashes (padded) and size of each window."""
-    names, rows, sizes = [], [], []
-    for item, words in items:
+def _item_windows(items: list[tuple[str | None, np.ndarray]], length: int) -> tuple[np.ndarray, ...]:
+    """The distinct windows of all items: word hashes (padded), sizes, and the number of their set of holders.
+
+    The last two results list the sets: their numbers and, beside each, the position of an item that belongs to it.
+    """
+    rows, sizes, owners = [np.empty((0, length), np.uint64)], [], []
+    for k, (_, words) in enumerate(items):
         size = min(length, len(words))
         if size:
             found = np.lib.stride_tricks.sliding_window_view(words, size)
             rows.append(np.pad(found, ((0, 0), (0, length - size))))
-            names += [item] * len(found)
-            sizes += [size] * len(found)
-    return names, np.concatenate(rows) if rows else np.empty((0, length), np.uint64), np.array(sizes, np.int64)
+            sizes.append(np.full(len(found), size))
+            owners.append(np.full(len(found), k))
+    phrases = np.concatenate(rows)
+    sizes, owners = (np.concatenate([np.empty(0, np.int64), *x]).astype(np.int64) for x in (sizes, owners))
+    key = sizes.astype(np.uint64)
+    for column in phrases.T:
+        key = mix(key + column)
+    _, example, window = np.unique(key, return_index=True, return_inverse=True)
+    pairs = np.unique(np.stack((window, owners)), axis=1)  # by window, then item
+    begin = np.searchsorted(pairs[0], np.arange(len(example)))
+    # Windows with the same holders share one set: it is known by the sum of its items' hashes.
+    print_of = np.add.reduceat(mix(pairs[1].astype(np.uint64)), begin) if len(begin) else key[:0]
+    _, shown, holders = np.unique(print_of, return_index=True, return_inverse=True)
+    size = np.diff(np.append(begin, pairs.shape[1]))[shown]
+    entry = np.repeat(begin[shown] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    return phrases[example], sizes[example], holders, np.repeat(np.arange(len(shown)), size), pairs[1][entry]
 
 
 class _Postings:
@@ -107,17 +127,23 @@ class _Postings:
         rows = np.arange(len(live))
         rarest = place[rows, order[:, 0]]
         n = self.counts[rarest]
-        window = np.repeat(rows, n)
-        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        start = self.positions[np.repeat(self.ends[rarest] - n, n) + within] - np.repeat(order[:, 0], n)
-        for k in range(1, phrases.shape[1]):
-            offset = order[window, k]
-            wanted = (place[window, offset] << 33) + start + offset
-            at = np.searchsorted(self.keys, wanted - slop)
-            there = self.keys[np.minimum(at, len(self.keys) - 1)]
-            good = ((there >= wanted - slop) & (there <= wanted + slop)) | ~used[window, offset]
-            window, start = window[good], start[good]
-        return live[window], start
+        windows, starts = [rows[:0]], [rows[:0]]
+        cuts = np.unique(np.searchsorted(np.cumsum(n), np.arange(0, n.sum() + CANDIDATES, CANDIDATES)))
+        for i, j in zip(cuts, np.append(cuts[1:], len(n)), strict=True):
+            own = n[i:j]
+            window = np.repeat(rows[i:j], own)
+            within = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            start = self.positions[(self.ends[rarest] - n)[window] + within] - order[window, 0]
+            for k in range(1, phrases.shape[1]):
+                offset = order[window, k]
+                wanted = (place[window, offset] << 33) + start + offset
+                at = np.searchsorted(self.keys, wanted - slop)
+                there = self.keys[np.minimum(at, len(self.keys) - 1)]
+                good = ((there >= wanted - slop) & (there <= wanted + slop)) | ~used[window, offset]
+                window, start = window[good], start[good]
+            windows.append(window)
+            starts.append(start)
+        return live[np.concatenate(windows)], np.concatenate(starts)
 
 
 def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 3,
@@ -132,74 +158,92 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
     """
     spark = index.sparkSession
     ship_package(spark)
-    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+    items = stored(benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).distinct(),
+                   "items")
     most_words = items.agg(F.sum((F.length("text") + 1) / 2)).first()[0] or 0
     n_blocks = 1 + int(most_words) // BLOCK_WORDS
-    found = None
+    found, holders = [], []
     for k in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == k).toLocalIterator()
-        hits = _search(index, [(r.item, word_hashes((r.text or "").encode(), ALPHANUMERIC)) for r in block],
-                       window, slop)
-        found = hits if found is None else found.union(hits)
+        hits, sets = _search(index, [(r.item, word_hashes((r.text or "").encode(), ALPHANUMERIC)) for r in block],
+                             window, slop, k << 32)
+        found.append(hits)
+        holders.append(sets)
+    found, holders = (reduce(DataFrame.union, x) for x in (found, holders))
 
-    exact = F.when(~F.col("near"), F.struct("first", "last"))
+    exact = F.when(~F.col("near") & F.col("holders").isNull(), F.struct("first", "last"))
     start = F.struct(F.lit(-1).alias("end"), F.lit(0).cast("long").alias("covered"))
     covered = F.aggregate(
         F.array_sort("spans"), start,
         lambda a, s: F.struct(F.greatest(a.end, s.last).alias("end"),
                               (a.covered + F.greatest(s.last - F.greatest(a.end, s.first - 1), F.lit(0)))
                               .alias("covered")), lambda a: a.covered)
-    by_doc = (found.groupBy("segment", "doc")
-              .agg(F.collect_list(exact).alias("spans"),
-                   F.collect_set(F.when(~F.col("near"), F.col("item"))).alias("items"),
-                   F.count_distinct(F.when(F.col("near"), F.col("item"))).alias("n_near_items"))
-              .select("segment", "doc", covered.alias("n_hit"), F.array_sort("items").alias("items"), "n_near_items"))
+    by_doc = stored(found.groupBy("segment", "doc").agg(
+        F.collect_list(exact).alias("spans"), F.array_sort(F.collect_set(F.when(~F.col("near"), F.col("holders")))).alias("sets"),
+        F.array_sort(F.collect_set(F.when(F.col("near"), F.col("holders")))).alias("near_sets"))
+        .select("segment", "doc", covered.alias("n_hit"), "sets", "near_sets"), "hits")
+    # Documents with the same passages share their list of items, which is put together once.
+    lists = (by_doc.select(F.explode(F.array("sets", "near_sets")).alias("sets")).distinct()
+             .select("sets", F.explode("sets").alias("holders")).join(holders, "holders")
+             .groupBy("sets").agg(F.array_sort(F.collect_set("item")).alias("items"))
+             .select("sets", F.size("items").cast("long").alias("n_items"),
+                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256")))
+    lists = stored(lists, "item-lists")
+    near = lists.select(F.col("sets").alias("near_sets"), F.col("n_items").alias("n_near_items"))
+    by_doc = by_doc.join(lists, "sets", "left").join(near, "near_sets", "left").drop("sets", "near_sets")
     docs = (index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("doc", "row"))
             .select("segment", F.col("doc").cast("long").alias("doc"), "row.doc_ids", "row.n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    names = F.coalesce("items", F.array().cast("array<string>"))
+    n_hit, n_items, n_near = (F.coalesce(c, F.lit(0).cast("long")) for c in ("n_hit", "n_items", "n_near_items"))
     return docs.join(by_doc, ["segment", "doc"], "left").select(
-        F.col("doc_ids").alias("doc_id"), "n_words", n_hit.alias("n_hit"),
-        F.size(names).cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
-        (n_hit > 0).alias("contaminated"), F.coalesce("n_near_items", F.lit(0).cast("long")).alias("n_near_items"))
+        F.col("doc_ids").alias("doc_id"), "n_words", n_hit.alias("n_hit"), n_items.alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        n_near.alias("n_near_items"))
+
 
+def _search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], window: int, slop: int,
+            first_set: int) -> tuple[DataFrame, DataFrame]:
+    """Hits of one block of items, and its sets of items that hold the same windows, numbered from ``first_set``.
 
-def _search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], window: int, slop: int) -> DataFrame:
-    """Hits of one block of items: word ranges for exact matches, one row for each item that is only near."""
-    query = index.sparkSession.sparkContext.broadcast(_item_windows(items, window))
+    Hits are word ranges (first, last) of exact matches, and the sets whose windows a document holds.
+    """
+    spark = index.sparkSession
+    phrases, sizes, holder, numbers, members = _item_windows(items, window)
+    sets = pa.table({"holders": numbers + first_set, "item": pa.array([items[k][0] for k in members.tolist()], pa.string())})
+    query = spark.sparkContext.broadcast((phrases, sizes, holder + first_set))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, phrases, sizes = query.value
-        number = {name: k for k, name in enumerate(dict.fromkeys(names))}
-        distinct, item_of = list(number), np.array([number[n] for n in names], np.int64)
+        phrases, sizes, holder = query.value
         for batch in batches:
             for row in batch.to_pylist():
                 postings = _Postings(np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["counts"], np.uint32),
                                      np.frombuffer(row["positions"], np.uint32))
                 n_words = np.array(row["n_words"], np.int64)
                 begins = np.cumsum(n_words + GAP) - n_words
-                out = []
                 for near in (False, True) if slop else (False,):
                     hit, start = postings.match(phrases, sizes, slop if near else 0)
                     doc = np.searchsorted(begins - GAP // 2, start, side="right") - 1
-                    first = start - begins[doc]
-                    last = np.zeros_like(first) if near else first + sizes[hit] - 1
-                    key = np.stack([doc, item_of[hit], np.zeros_like(first) if near else first, last], axis=1)
-                    key = np.unique(key, axis=0)
-                    if not near and len(key):  # overlapping windows of an item become one range
-                        opens = np.ones(len(key), bool)
-                        opens[1:] = (key[1:, :2] != key[:-1, :2]).any(axis=1)
-                        # Furthest end so far within each document and item: a range may lie inside an earlier one.
-                        shift = np.cumsum(opens) << 32
-                        ends = np.maximum.accumulate(key[:, 3] + shift) - shift
-                        opens[1:] |= key[1:, 2] > ends[:-1] + 1
-                        at = np.flatnonzero(opens)
-                        key = np.column_stack([key[at, :3], np.append(ends[at[1:] - 1], ends[-1])])
-                    out += [(int(d), distinct[i], near, int(f), int(e)) for d, i, f, e in key]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["segment"]] * len(out), pa.int64()), *(
-                        pa.array([o[k] for o in out], t) for k, t in enumerate(
-                            (pa.int64(), pa.string(), pa.bool_(), pa.int32(), pa.int32())))],
-                    names=["segment", "doc", "item", "near", "first", "last"])
-
-    return index.select("segment", "n_words", "terms", "counts", "positions").mapInArrow(search, _HIT_DDL)
+                    held = np.unique(np.stack((doc, holder[hit])), axis=1)
+                    yield _hits(row["segment"], held[0], near, holders=held[1])
+                    if near or not len(hit):
+                        continue
+                    first = start - begins[doc]  # overlapping windows become one range
+                    doc, first, last = np.unique(np.stack((doc, first, first + sizes[hit] - 1)), axis=1)
+                    opens = np.append(True, doc[1:] != doc[:-1])
+                    # Furthest end so far within each document: a range may lie inside an earlier one.
+                    shift = np.cumsum(opens) << 32
+                    ends = np.maximum.accumulate(last + shift) - shift
+                    opens[1:] |= first[1:] > ends[:-1] + 1
+                    at = np.flatnonzero(opens)
+                    yield _hits(row["segment"], doc[at], False, first=first[at], last=np.append(ends[at[1:] - 1], ends[-1]))
+
+    return (index.select("segment", "n_words", "terms", "counts", "positions").mapInArrow(search, _HIT_DDL),
+            spark.createDataFrame(sets))
+
+
+def _hits(segment: int, doc: np.ndarray, near: bool, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_HIT_DDL``; columns that aren't given are null."""
+    types = {"holders": pa.int64(), "first": pa.int32(), "last": pa.int32()}
+    given = {c: pa.array(columns[c], t) if c in columns else pa.nulls(len(doc), t) for c, t in types.items()}
+    return pa.RecordBatch.from_pydict({"segment": pa.array([segment] * len(doc), pa.int64()), "doc": pa.array(doc, pa.int64()),
+                                       "holders": given["holders"], "near": pa.array([near] * len(doc), pa.bool_()),
+                                       "first": given["first"], "last": given["last"]})

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from staylens.llm import decontaminate
 from staylens.llm.decontaminate import build_index, find_passages
@@ -80,3 +81,17 @@ def test_proximity_and_empty_tables(spark):
 def test_short_item_inside_a_longer_one_with_the_same_id(spark):
     item = "one two three four five six seven eight nine ten"
     check(spark, [(1, item), (2, item + " and two three")], [(1, item), (1, "two three"), (None, item), (None, "six")])
+
+
+def test_items_with_one_opening(spark):
+    """Thousands of invented questions under one instruction, which some documents quote."""
+    opening = " ".join(f"o{k}" for k in range(30))
+    items = [(k, f"{opening} q{k} " + " ".join(f"w{k}x{j}" for j in range(12))) for k in range(20_000)]
+    docs = [(k, f"{opening} and more") for k in range(300)] + [(1000, items[7][1]), (1001, "o1 o2 o3")]
+    began = time.process_time()
+    index = build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    found = {r.doc_id: r for r in find_passages(index, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    everyone = hashlib.sha256(",".join(sorted(str(k) for k in range(20_000))).encode()).hexdigest()
+    assert all((found[k].n_hit, found[k].n_items, found[k].items_sha256) == (30, 20_000, everyone) for k in range(300))
+    assert (found[1000].n_hit, found[1000].n_items, found[1001].n_hit) == (43, 20_000, 0)
+    assert time.process_time() - began < 60
