@@ -9,8 +9,10 @@ at least ``threshold`` of their union, and a group is everything that links reac
    short texts fill all buckets too.
 3. Four registers make one 64-bit band.  In each band value, the smallest class id is the pivot, and the
    others join its canopy.  Any two classes that share a band value share a canopy, so no pairs are listed.
-4. Each canopy is compared in blocks of bounded size.  A class is measured against its whole block at once:
-   first by the collision-corrected estimate from the sketches, then exactly on the sets.
+4. Each canopy is compared in blocks of bounded size, each with the pivot among them.  A class is measured against
+   its whole block at once: first by the collision-corrected estimate from the sketches, then exactly on the sets.
+   What a block links to the pivot is linked with that of all other blocks, so each text moves once.  Only the
+   classes that stay apart from it are then compared with the other blocks.
 5. Connected components of the confirmed links give the groups.
 
 A pair at similarity 0.8 shares no band with a chance of 5e-8; more similar pairs are missed more rarely.
@@ -21,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.graph import connected_components
@@ -32,8 +34,9 @@ from staylens.session import ship_package
 BUCKETS = 128
 BAND = 4
 MANTISSA_BITS = 10
-#: Classes compared in one task; a larger canopy is split into pairs of blocks of half this size.
+#: Classes compared in one task, and about the most bytes of their texts; larger canopies are split.
 BLOCK = 1000
+BLOCK_BYTES = 64 << 20
 #: Rows of the bitmap that finds the texts to compare; it is broadcast and takes 2 MB at most.
 FILTER_WORDS = 1 << 17
 
@@ -125,45 +128,71 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def sketches(batch: pa.RecordBatch) -> dict:
-        sizes, prints, bands = [], [], []
+        sizes, prints, bands, lengths = [], [], [], []
         for text in utf8(batch.column("text")):
             found = shingles(word_hashes(text, FOLDED), width)
             sizes.append(len(found))
+            lengths.append(len(text))
             prints.append(xxhash.xxh3_128_digest(found) if len(found) else None)
             bands.append(sketch(found).view(np.int64) if len(found) else None)
-        return {"doc_id": batch.column("doc_id"), "n_shingles": sizes, "print": prints, "bands": bands}
+        return {"doc_id": batch.column("doc_id"), "n_shingles": sizes, "print": prints, "bands": bands,
+                "n_bytes": lengths}
 
-    sketched = stored(map_columns(rows, sketches, "doc_id long, n_shingles long, print binary, bands array<long>"),
-                      "sketches")
+    sketched = stored(map_columns(
+        rows, sketches, "doc_id long, n_shingles long, print binary, bands array<long>, n_bytes long"), "sketches")
     classes = stored(sketched.where("print is not null and doc_id is not null").groupBy("print")
-                     .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")), "classes")
-    banded = classes.select("class_id", F.posexplode("bands").alias("band", "value"))
+                     .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"),
+                          F.max("n_bytes").alias("n_bytes")), "classes")
+    banded = classes.select("class_id", "n_bytes", F.posexplode("bands").alias("band", "value"))
     pivots = (banded.groupBy("band", "value").agg(F.min("class_id").alias("pivot"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    canopies = stored(banded.join(pivots, ["band", "value"]).select("pivot", "class_id").distinct(), "canopies")
-
-    half = BLOCK // 2
-    parts = canopies.groupBy("pivot").agg(F.ceil(F.count("*") / half).alias("parts"))
-    mine = F.pmod(F.xxhash64("class_id"), "parts")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("parts") - 2, F.lit(0))))
-    # A class of block i goes to the pairs (i, j) of blocks for every other j; one or two blocks are one task.
-    blocks = (canopies.join(parts, "pivot").withColumn("mine", mine).withColumn("other", other)
-              .withColumn("other", F.when(F.col("other") >= F.col("mine"), F.col("other") + 1)
-                          .otherwise(F.col("other")))
-              .select("pivot", "class_id", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
-    texts = (_likely_in(rows, canopies).join(blocks, F.col("doc_id") == F.col("class_id"))
-             .select("pivot", "i", "j", "class_id", "text"))
+    canopies = stored(banded.join(pivots, ["band", "value"]).select("pivot", "class_id", "n_bytes").distinct(), "canopies")
+
+    size = F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)
+    parts = canopies.groupBy("pivot").agg(F.ceil(size).alias("parts"))
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    placed = canopies.join(parts, "pivot").withColumn("j", F.pmod(F.xxhash64("class_id"), "parts"))
+    blocks = placed.where("class_id <> pivot").select("pivot", "class_id", "parts", F.lit(0).cast("long").alias("i"), "j").union(
+        placed.where("class_id = pivot").select("pivot", "class_id", "parts", F.lit(0).cast("long"), numbers("parts")))
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("class_id")  # so that a task that runs again finds the same links
-        ids, found = np.array(block.column("class_id").to_pylist()), utf8(block.column("text").combine_chunks())
-        present = [k for k, t in enumerate(found) if t.translate(FOLDED).strip(b" ")]
-        pairs = _links([found[k] for k in present], ids[present], width, threshold) if len(present) > 1 else []
-        return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()),
+        """Links within a block, and for split canopies the classes (b null) that none of them leads to the pivot."""
+        texts = dict(sorted(zip(block.column("class_id").to_pylist(), utf8(block.column("text").combine_chunks()),
+                                strict=True)))  # ordered, so that a task that runs again finds the same links
+        pivot, split = block.column("pivot")[0].as_py(), block.column("parts")[0].as_py() > 1
+        present = [k for k, t in texts.items() if t.translate(FOLDED).strip(b" ")]
+        pairs = (_links([texts[k] for k in present], np.array(present), width, threshold) if len(present) > 1 else [])
+        if split:
+            near = {k: {k} for k in present}
+            for a, b in pairs:
+                if near[a] is not near[b]:
+                    near[a] |= near[b]
+                    near |= dict.fromkeys(near[b], near[a])
+            pairs += [(k, None) for k in present if k not in near.get(pivot, ())]
+        return pa.table({"pivot": pa.array([pivot] * len(pairs), pa.int64()), "a": pa.array([p[0] for p in pairs], pa.int64()),
                          "b": pa.array([p[1] for p in pairs], pa.int64())})
 
+    def compared(blocks: DataFrame) -> DataFrame:
+        texts = (_likely_in(rows, blocks).join(blocks, F.col("doc_id") == F.col("class_id"))
+                 .select("pivot", "i", "j", "class_id", "parts", "text"))
+        return stored(texts.groupBy("pivot", "i", "j").applyInArrow(compare, "pivot long, a long, b long"), "compared")
+
     ship_package(spark)
-    edges = texts.groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long")
+    edges = compared(blocks)
+    apart = edges.where("b is null").select("pivot", F.col("a").alias("class_id"))
+    if not apart.isEmpty():
+        # Block i of those apart from the pivot meets every block j of the canopy.
+        apart = apart.join(placed.select("pivot", "class_id", "n_bytes", "parts"), ["pivot", "class_id"])
+        rounds = apart.groupBy("pivot").agg(F.ceil(size).alias("rounds"))
+        one = F.lit(1).cast("long").alias("parts")  # nothing is left over after this
+        mine = apart.join(rounds, "pivot").withColumn("i", F.pmod(F.xxhash64("class_id"), "rounds"))
+        pairs = (mine.select("pivot", "class_id", one, "i", numbers("parts").alias("j"))
+                 .union(placed.join(rounds, "pivot").select("pivot", "class_id", one, numbers("rounds").alias("i"), "j")))
+        edges = edges.union(compared(pairs.distinct()))
+    edges = edges.where("b is not null").select("a", "b")
     components = connected_components(edges)
     labels = classes.join(components, classes.class_id == components.id, "left").select(
         "print", F.coalesce("component", "class_id").alias("component_id"))
