@@ -25,8 +25,10 @@ from staylens.llm.words import mix
 ORDER = 5
 #: About so many characters of labelled text are learned for each language; the rest of its texts is not needed.
 TRAINING_CHARS = 1_500_000
-#: Words that a worker keeps before its cache starts anew.
-CACHED_WORDS = 300_000
+#: Bytes of words and their scores that a worker keeps, about, before its cache starts anew.
+CACHED_BYTES = 32 << 20
+#: What Python and the scores add to each entry.
+ENTRY_BYTES = 200
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Blanks out the ASCII characters that are in no word.
@@ -171,6 +173,7 @@ class _Scorer(dict):
 
     def __init__(self, models: LanguageModels):
         super().__init__()
+        self.held = 0
         self.models, self.table = models, np.empty((0, len(models.languages) + 2))
 
     def _rows(self, pieces: list[bytes]) -> np.ndarray:
@@ -186,12 +189,14 @@ class _Scorer(dict):
 
     def entropies(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Bits per character in each language; None where a text has no letter."""
-        if len(self) > CACHED_WORDS:
+        if self.held > CACHED_BYTES:
             self.clear()
+            self.held = 0
             self.table = self.table[:0]
         found = [t.lower().encode("utf-8").translate(_ASCII_LETTERS).split() if t else [] for t in texts]
         new = [p for p in dict.fromkeys(chain.from_iterable(found)) if p not in self]
         if new:
+            self.held += sum(map(len, new)) + ENTRY_BYTES * len(new)
             self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
             self.table = np.concatenate([self.table, self._rows(new)])
         sums = [self.table.take(np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces)), axis=0).sum(axis=0)

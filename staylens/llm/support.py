@@ -82,6 +82,8 @@ def map_columns(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, arrow.field(n).type, from_pandas=False)
                  for n, c in ((n, columns[n]) for n in arrow.names)], schema=arrow)
+            del batch, columns
+        pa.default_memory_pool().release_unused()  # workers are used again, by stages that need memory of their own
 
     return df.mapInArrow(run, struct)
 

@@ -7,8 +7,10 @@ from array import array
 
 import numpy as np
 
-#: Words kept per worker; the cache starts anew beyond that.
-CACHED_WORDS = 400_000
+#: Bytes of words and ids kept per worker, about; the cache starts anew beyond that.
+CACHED_BYTES = 32 << 20
+#: What Python adds to each entry.
+ENTRY_BYTES = 200
 
 #: Letters that normalisation leaves alone but for their case, with sentence marks around them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -34,6 +36,7 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = _byte_letters()
+        self.held = 0
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
 
@@ -49,12 +52,14 @@ class WordEncoder(dict):
         else:
             found = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = found
+        self.held += len(word) + len(found) + ENTRY_BYTES
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, as the bytes of ``dtype`` values."""
-        if len(self) > CACHED_WORDS:
+        if self.held > CACHED_BYTES:
             self.clear()
+            self.held = 0
         return b"".join([self[w] for w in text.replace("\n", " ").split(" ")])
 
 
