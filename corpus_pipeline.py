@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import decontaminate, language, neardup, packing, secrets
-from staylens.llm.support import stored
+from staylens.llm.support import remove_stored, stored, stored_paths, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +34,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a 10-word passage of a benchmark item."""
+    """Drop documents that hold a 10-word passage of a benchmark item.
+
+    A row is known by the hash of its id and text, so rows that share an id are judged on their own.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     found = decontaminate.find_passages(decontaminate.build_index(numbered, id_col="_row"), benchmark)
-    leaks = found.where("contaminated").select(F.col("doc_id").alias("_row"))
-    return numbered.join(leaks, "_row", "left_anti").select(*docs.columns)
+    leaks = stored(found.where("contaminated").select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return without(numbered, leaks, "_row").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; the last one's result is stored too."""
+    """Apply all stages to ``documents``; the last one's result is stored too.
+
+    Once a stage's result is stored, the tables that it and the stages before it left are removed.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = set(stored_paths())
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
+        remove_stored(spark, [p for p in stored_paths()[:-1] if p not in before])
     return docs
