@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.distributions import pearson, t_quantile
 from staylens.operators.ordering import value_ranks
-from staylens.session import ship_package
+from staylens.session import settled, ship_package, small_side
 
 
 def mean_ci(df: DataFrame, group_col: str, value_col: str, confidence: float = 0.95) -> DataFrame:
@@ -78,20 +78,23 @@ def bootstrap_median_ci(df: DataFrame, group_col: str, value_col: str, replicate
         F.col("ci")[1].alias("ci_median_upper"))
 
 
-def spearman_matrix(df: DataFrame, key_col: str, columns: list[str]) -> DataFrame:
+def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Spearman correlation of every ordered pair of ``columns`` on complete rows.
 
     Each column is ranked on its own (distinct values and counts, then a
-    bucketed running total); ranks are pivoted back to one row per key and
-    Pearson-correlated in a single aggregation.
+    bucketed running total).  Rows stay whole: each column's value is looked
+    up in its ranks, which are broadcast while they are few, so a value held
+    by most rows fills no task.  One aggregation correlates the ranks.
     """
-    complete = df.dropna(subset=columns).select(key_col, *[F.col(c).cast("double").alias(c) for c in columns])
-    long = complete.select(key_col, F.explode(F.array(*[
+    complete = settled(df.dropna(subset=columns).select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    long = complete.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("variable"), F.col(c).alias("v")) for c in columns])).alias("kv")) \
-        .select(key_col, "kv.variable", "kv.v")
-    ranks = value_ranks(long, "v", partition_cols=["variable"])
-    ranked = long.join(ranks.select("variable", "v", "rank"), ["variable", "v"])
-    wide = ranked.groupBy(key_col).pivot("variable", columns).agg(F.first("rank"))
+        .select("kv.variable", "kv.v")
+    ranks, few = small_side(value_ranks(long, "v", partition_cols=["variable"]).select("variable", "v", "rank"))
+    wide = complete
+    for c in columns:
+        own = ranks.where(F.col("variable") == c).select(F.col("v").alias(c), F.col("rank").alias("_rank"))
+        wide = wide.join(F.broadcast(own) if few else own, c).drop(c).withColumnRenamed("_rank", c)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, a in enumerate(columns):
         aggs.append(F.stddev_pop(a).alias(f"_sd{i}"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.ordering import row_positions, running_total
-from staylens.session import settled
+from staylens.session import settled, small_side
 
 
 def _all() -> Window:
@@ -50,10 +50,11 @@ def histogram(df: DataFrame, series_col: str, value_col: str, bins: dict[str, in
 
     Bin i holds ``lower <= x < upper``; the last also holds the maximum.
     When min = max the range widens to [min - 0.5, max + 0.5].  Only the
-    per-series min and max (one row per series) are joined back.
+    per-series min and max are joined back: a row for each series in
+    ``bins``, so they are broadcast.  Other series are left out.
     """
     nb = F.create_map(*[x for k, v in bins.items() for x in (F.lit(k), F.lit(v))])
-    vals = df.where(F.col(value_col).isNotNull()).select(series_col, F.col(value_col).cast("double").alias("x"))
+    vals = df.where(F.col(value_col).isNotNull() & F.col(series_col).isin(*bins)).select(series_col, F.col(value_col).cast("double").alias("x"))
     stats = vals.groupBy(series_col).agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
     stats = stats.select(
         series_col, nb[F.col(series_col)].alias("nbins"),
@@ -61,7 +62,7 @@ def histogram(df: DataFrame, series_col: str, value_col: str, bins: dict[str, in
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("nbins"))
     lower = lambda b: F.col("lo") + b * F.col("width")
-    j = vals.join(stats, series_col)
+    j = vals.join(F.broadcast(stats), series_col)
     raw = F.floor((F.col("x") - F.col("lo")) / F.col("width")).cast("int")
     b0 = F.least(F.greatest(raw, F.lit(0)), F.col("nbins") - 1)
     j = j.withColumn("b0", b0)
@@ -87,7 +88,9 @@ def box_stats(df: DataFrame, group_col: str, value_col: str, whisker: float = 1.
                  F.col("qs")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumns({"_lo": F.col("q1") - whisker * F.col("iqr"), "_hi": F.col("q3") + whisker * F.col("iqr")})
     x = F.col(value_col)
-    w = (v.join(q.select(group_col, "_lo", "_hi"), group_col)
+    q, few = small_side(q)
+    limits = q.select(group_col, "_lo", "_hi")
+    w = (v.join(F.broadcast(limits) if few else limits, group_col)
          .groupBy(group_col)
          .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
               F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),

@@ -30,7 +30,7 @@ def publish_intervals(priced: DataFrame, path: str) -> DataFrame:
 def publish_correlations(priced: DataFrame, path: str) -> DataFrame:
     """Spearman matrix of price and five listing features on complete rows; also written as a square CSV."""
     names = CORRELATION_COLUMNS
-    found = settled(E.spearman_matrix(priced, "listing_id", names))
+    found = settled(E.spearman_matrix(priced, names))
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("variable_1"))
     matrix = found.groupBy("variable_1").pivot("variable_2", names).agg(F.first("rho"))
     write_csv(matrix.orderBy(order).withColumnRenamed("variable_1", "variable"), path)

@@ -13,7 +13,7 @@ from staylens.operators.ordering import value_ranks
 from staylens.plans.common import (calendar_nights, listings, listings_with_area, snapshot, valid_price,
                                    warehouse)
 from staylens.plans.model import star_tables
-from staylens.session import settled
+from staylens.session import settled, small_side
 from staylens.sources.sinks import current_table, write_json_document
 
 ENTIRE, PRIVATE = "Entire home/apt", "Private room"
@@ -135,6 +135,6 @@ def normality_of(fact: DataFrame) -> DataFrame:
 def price_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Global tie-averaged ranks of valid listing prices."""
     f = valid_price(listings(spark, base)).select("listing_id", "price")
-    ranks = value_ranks(f, "price")
-    return f.join(ranks, "price").select("listing_id", "price", F.col("n_ties").cast("bigint"),
+    ranks, few = small_side(value_ranks(f, "price"))
+    return f.join(F.broadcast(ranks) if few else ranks, "price").select("listing_id", "price", F.col("n_ties").cast("bigint"),
                                          F.col("rank").alias("price_rank"))

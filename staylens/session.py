@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "staylens",
@@ -65,6 +66,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of a few numbers that are sent to every task rather than shuffled with what they are joined to.
+SMALL_ROWS = 500_000
+
+
+def small_side(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` stored once, and whether it has few enough rows to broadcast it; else joins shuffle both sides."""
+    df = settled(df)
+    return df, df.count() <= SMALL_ROWS
+
+
 _SHIPPED: set = set()
 
 

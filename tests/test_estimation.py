@@ -21,7 +21,7 @@ def test_spearman_matches_pandas(spark):
     pdf["b"] = pdf["a"] * 2 + rng.normal(size=300)
     pdf["c"] = rng.normal(size=300)
     pdf.loc[5, "c"] = np.nan
-    m = E.spearman_matrix(spark.createDataFrame(pdf), "k", ["a", "b", "c"]).toPandas()
+    m = E.spearman_matrix(spark.createDataFrame(pdf), ["a", "b", "c"]).toPandas()
     exp = pdf.dropna()[["a", "b", "c"]].corr(method="spearman")
     for r in m.itertuples():
         assert abs(r.rho - exp.loc[r.variable_1, r.variable_2]) < 1e-9 and r.n == 299
