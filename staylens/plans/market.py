@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.config import DEFAULT, DatasetConfig
 from staylens.functions.parsing import is_t
+from staylens.operators.forecast import forecast_months, month_number, month_start
+from staylens.operators.overlap import most_alike
 from staylens.operators.prediction import materialize
+from staylens.operators.segments import nearer_to, two_means
 from staylens.plans.common import calendar_nights, listings_with_area, snapshot
 
 #: Fewest listings, or reviews with a word, for a figure to count as reliable.
@@ -75,3 +81,53 @@ def area_review_terms(spark: SparkSession, base: str, top: int = 10) -> DataFram
     best = Window.partitionBy("neighbourhood_name").orderBy(F.col("score").desc(), "term")
     return scored.withColumn("term_rank", F.row_number().over(best)).where(F.col("term_rank") <= top).select(
         "neighbourhood_name", "term_rank", "term", "n_reviews", "share_area", "share_city", "score")
+
+
+def guests_also_stayed(spark: SparkSession, base: str) -> DataFrame:
+    """For every listing the ten others whose guests overlap most with its own."""
+    found = most_alike(snapshot(spark, base).reviews, "listing_id", "reviewer_id")
+    return found.select(F.col("group").alias("listing_id"), F.col("rank").alias("similar_rank"),
+                        F.col("other").alias("other_listing_id"), F.col("shared").alias("shared_guests"), "overlap")
+
+
+def area_demand_forecast(spark: SparkSession, base: str, cfg: DatasetConfig = DEFAULT) -> DataFrame:
+    """Reviews expected per area and month for the year from the snapshot's month on.
+
+    The year before is forecast as well, from older reviews only, beside what was counted.
+    """
+    taken = date.fromisoformat(cfg.snapshot_date)
+    start = taken.year * 12 + taken.month - 1
+    areas = listings_with_area(spark, base).select("listing_id", "neighbourhood_name")
+    # Counted per listing before areas are looked up, so a listing with very many reviews is a few rows.
+    months = (snapshot(spark, base).reviews.select("id", "listing_id", month_number("date").alias("month"))
+              .dropDuplicates(["id"]).groupBy("listing_id", "month").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(months.join(areas, "listing_id").groupBy("neighbourhood_name", "month")
+                         .agg(F.sum("n").alias("n")))
+    return forecast_months(counts, "neighbourhood_name", start).select(
+        "neighbourhood_name", month_start("month").alias("month"), (F.col("month") >= start).alias("is_future"),
+        F.col("counted").alias("n_reviews"), F.col("expected").alias("expected_reviews"))
+
+
+def host_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Professional and casual hosts, by the number of their listings and the share of those at a shared address.
+
+    Both measures weigh the same; one that is the same for all hosts is left out.  Without any, all are casual.
+    """
+    places = (snapshot(spark, base).listings.select("id", "host_id", "latitude", "longitude").dropDuplicates(["id"])
+              .groupBy("host_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")))
+    together = (F.col("n") > 1) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    hosts = materialize(places.groupBy("host_id").agg(
+        F.sum("n").alias("n_listings"), F.coalesce(F.sum(F.when(together, F.col("n"))), F.lit(0)).alias("n_together"))
+        .withColumn("colocated_share", F.col("n_together") / F.col("n_listings"))
+        .withColumn("size", F.log("n_listings")))
+    measures = ("size", "colocated_share")
+    spread = hosts.agg(*[F.when(F.min(m) < F.max(m), F.stddev_pop(m)).alias(m) for m in measures]).first()
+    scaled = hosts.select("*", *[(F.col(m) / spread[m] if spread[m] else F.lit(0.0)).alias(c)
+                                 for m, c in zip(measures, ("x", "y"), strict=True)])
+    segment = F.lit("casual")
+    if any(spread):
+        # Hosts with equal measures are one weighted point, so there are far fewer points than hosts.
+        one, other = two_means(scaled.groupBy("x", "y").agg(F.count(F.lit(1)).alias("weight")))
+        professional, casual = sorted((one, other), key=lambda mean: [round(v, 9) for v in mean], reverse=True)
+        segment = F.when(nearer_to(professional, casual), "professional").otherwise("casual")
+    return scaled.select("host_id", "n_listings", "colocated_share", segment.alias("segment"))
