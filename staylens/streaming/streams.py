@@ -8,10 +8,11 @@ still updates its own month.  Progress, state and sink commits live under
 the checkpoint folder, so a stopped job resumes after its last committed
 batch without losing or repeating rows.
 
-Aggregating jobs run in update mode and append each batch's changed rows,
-tagged with the batch id, to a changelog table; a batch replayed after a
-crash overwrites its own partition.  The current result is the latest row
-per key, which ``current_rows`` reads back.
+Aggregating jobs run in update mode and store each batch's changed rows with
+the batch id.  Every few batches these changes are merged into a table with
+the latest row per key, and their folders are used again, so reading the
+current result costs the same after any number of batches.  A batch replayed
+after a crash overwrites its own folder, and merging it again changes nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.sources.sinks import current_table, replace_table
 from staylens.sources.tables import SCHEMAS
 
+#: Batches whose changes are kept apart before they are merged into the table of latest rows.
+MERGE_EVERY = 20
+
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files under ``source_dir`` (sub-folders included), oldest first."""
@@ -48,24 +53,42 @@ def ingest_reviews(spark: SparkSession, source_dir: str, table_dir: str, checkpo
     return _run(w)
 
 
-def _changelog_sink(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
-    return write
+def _latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Latest stored row per key, with the ``batch_id`` that it comes from."""
+    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/changes").drop("slot")
+    merged = current_table(spark, out_dir, "merged")
+    if merged is not None:
+        rows = rows.unionByName(merged)
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
+
 
+def store_changes(batch: DataFrame, batch_id: int, out_dir: str, keys: list[str],
+                  merge_every: int = MERGE_EVERY) -> None:
+    """Store the changed rows of a batch; every ``merge_every`` batches, merge them into the latest rows.
 
-def run_update_stream(agg: DataFrame, out_dir: str, checkpoint: str):
-    w = (agg.writeStream.outputMode("update").foreachBatch(_changelog_sink(out_dir))
+    There are folders for twice as many batches, so one is only used again long after its rows were merged.
+    """
+    slot = batch_id % (2 * merge_every)
+    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/changes/slot={slot}")
+    if (batch_id + 1) % merge_every == 0:
+        replace_table(_latest(batch.sparkSession, out_dir, keys), out_dir, "merged")
+
+
+def run_update_stream(agg: DataFrame, keys: list[str], out_dir: str, checkpoint: str,
+                      merge_every: int = MERGE_EVERY):
+    """Keep the latest row per key of a running aggregate under ``out_dir``; ``current_rows`` reads them."""
+    w = (agg.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, batch_id: store_changes(batch, batch_id, out_dir, keys, merge_every))
          .option("checkpointLocation", checkpoint))
     return _run(w)
 
 
 def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Latest emitted row per key from a changelog table."""
-    log = spark.read.parquet(out_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """Latest row per key that ``run_update_stream`` stored."""
+    return _latest(spark, out_dir, keys).drop("batch_id")
 
 
 def monthly_review_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -74,14 +97,14 @@ def monthly_review_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     Two stateful streams share the source: one deduplicates review ids and
     counts reviews, the other deduplicates (listing, month, reviewer) and
-    counts reviewers; their changelogs are joined on read.
+    counts reviewers; their results are joined on read.
     """
     base = read_stream(spark, source_dir, "reviews", files_per_batch).withColumn("month", F.trunc("date", "month"))
     reviews = base.dropDuplicates(["id"]).groupBy("listing_id", "month").agg(F.count(F.lit(1)).alias("n_reviews"))
     reviewers = base.dropDuplicates(["listing_id", "month", "reviewer_id"]).groupBy("listing_id", "month") \
         .agg(F.count(F.lit(1)).alias("n_reviewers"))
-    run_update_stream(reviews, f"{out_dir}/reviews", f"{checkpoint}/reviews")
-    run_update_stream(reviewers, f"{out_dir}/reviewers", f"{checkpoint}/reviewers")
+    run_update_stream(reviews, ["listing_id", "month"], f"{out_dir}/reviews", f"{checkpoint}/reviews")
+    run_update_stream(reviewers, ["listing_id", "month"], f"{out_dir}/reviewers", f"{checkpoint}/reviewers")
 
 
 def monthly_review_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -100,7 +123,7 @@ def latest_review_per_listing(spark: SparkSession, source_dir: str, out_dir: str
                                       F.max(F.struct("date", "id")).alias("_latest"))
     agg = agg.select("listing_id", "n_reviews", "first_date", F.col("_latest.date").alias("latest_date"),
                      F.col("_latest.id").alias("latest_review_id"))
-    run_update_stream(agg, out_dir, checkpoint)
+    run_update_stream(agg, ["listing_id"], out_dir, checkpoint)
 
 
 def latest_review_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -114,7 +137,7 @@ def daily_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: s
     s = read_stream(spark, source_dir, "calendar", files_per_batch).dropDuplicates(["listing_id", "date"])
     agg = s.groupBy("date").agg(F.count_if(F.col("available") == "t").alias("n_available"),
                                 F.count(F.lit(1)).alias("n_total"))
-    run_update_stream(agg, out_dir, checkpoint)
+    run_update_stream(agg, ["date"], out_dir, checkpoint)
 
 
 def daily_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -125,5 +148,3 @@ def daily_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stored_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["reviews"]).parquet(table_dir)
-
-
