@@ -1,8 +1,10 @@
+import random
 import re
 
+import numpy as np
 import pytest
 
-from staylens.llm.linktrust import DAMPING, Rule, judge_urls, spread
+from staylens.llm.linktrust import DAMPING, PRECISION, Rule, judge_urls, spread
 
 RULES = [Rule.parse(*r) for r in (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
                                   ("block", "net/es/"), ("block", "bad.org/"))]
@@ -51,6 +53,28 @@ def test_scores_match_a_direct_sum(spark):
     assert [found[h].distrust for h in "dcba"] == pytest.approx([2, c, b, c * DAMPING * 3 / 4 + b * DAMPING])
 
 
+def test_scores_solve_the_equations_of_a_random_graph(spark):
+    rng, n = random.Random(8), 12
+    links = np.zeros((n, n))
+    for _ in range(40):
+        a, b = rng.sample(range(n), 2)
+        links[a, b] = rng.randint(1, 5)
+    trust, distrust = (np.array([rng.choice([0.0, 0.0, 1.0, 6.0]) for _ in range(n)]) for _ in range(2))
+
+    def solved(start, weights):
+        """Scores x with x = start + DAMPING * (what the neighbours pass on of x)."""
+        shares = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(n) - DAMPING * shares.T, start)
+
+    graph = spark.createDataFrame([(str(a), str(b), int(links[a, b])) for a, b in np.argwhere(links)],
+                                  "source string, target string, links int")
+    seeds = spark.createDataFrame([(str(k), float(trust[k]), float(distrust[k])) for k in range(n)],
+                                  "host string, trust double, distrust double")
+    found = {int(r.host): (r.trust, r.distrust) for r in spread(seeds, graph).collect()}
+    want = np.column_stack([solved(trust, links), solved(distrust, links.T)])
+    assert np.allclose([found.get(k, (0, 0)) for k in range(n)], want, atol=PRECISION)
+
+
 def test_distrust_follows_chains_beside_many_unrelated_pages(spark):
     link = '<a href="https://{}/x">x</a>'
     pages = ([(f"http://shop{k}.com/", "") for k in range(100)] + [("http://spam.net/es/", "")] * 4
