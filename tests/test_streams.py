@@ -44,3 +44,17 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
         for _ in range(2):
             streams.store_changes(rows, number, out, ["k"], merge_every=2)
             assert {r.k: r.n for r in streams.current_rows(spark, out, ["k"]).collect()} == want
+
+
+def micro_batches(state):
+    return len([n for n in os.listdir(f"{state}/commits") if n.isdigit()])
+
+
+def test_monthly_counts_take_many_files_in_few_micro_batches(spark, tmp_path):
+    source, out, state = (str(tmp_path / n) for n in ("source", "out", "state"))
+    for number in range(10):
+        deliver(spark, source, number, [7, 7, number % 2])
+    streams.monthly_review_counts(spark, source, out, state)
+    got = {r.listing_id: (r.n_reviews, r.n_reviewers) for r in streams.monthly_review_counts_table(spark, out).collect()}
+    assert got == {7: (20, 2), 0: (5, 1), 1: (5, 1)}
+    assert 1 < micro_batches(f"{state}/reviews") <= 4 and 1 < micro_batches(f"{state}/reviewers") <= 4
