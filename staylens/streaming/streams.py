@@ -128,9 +128,10 @@ def monthly_review_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def latest_review_per_listing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                              files_per_batch: int = 1) -> None:
+                              files_per_batch: int | None = None) -> None:
     """Per listing: review count, first and latest date, and the largest id on the latest date."""
-    s = read_stream(spark, source_dir, "reviews", files_per_batch).dropDuplicates(["id"])
+    s = (read_stream(spark, source_dir, "reviews", files_per_batch).select("listing_id", "id", "date")
+         .dropDuplicates(["id"]))
     agg = s.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.min("date").alias("first_date"),
                                       F.max(F.struct("date", "id")).alias("_latest"))
     agg = agg.select("listing_id", "n_reviews", "first_date", F.col("_latest.date").alias("latest_date"),

@@ -58,3 +58,15 @@ def test_monthly_counts_take_many_files_in_few_micro_batches(spark, tmp_path):
     got = {r.listing_id: (r.n_reviews, r.n_reviewers) for r in streams.monthly_review_counts_table(spark, out).collect()}
     assert got == {7: (20, 2), 0: (5, 1), 1: (5, 1)}
     assert 1 < micro_batches(f"{state}/reviews") <= 4 and 1 < micro_batches(f"{state}/reviewers") <= 4
+
+
+def test_latest_reviews_take_many_files_in_few_micro_batches(spark, tmp_path):
+    source, out, state = (str(tmp_path / n) for n in ("source", "out", "state"))
+    for number in range(10):
+        deliver(spark, source, number, [7, number % 2])
+    streams.latest_review_per_listing(spark, source, out, state)
+    got = {r.listing_id: tuple(r)[1:] for r in streams.latest_review_table(spark, out).collect()}
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 1, 10)
+    assert got == {7: (10, first, last, 9000), 0: (5, first, dt.date(2026, 1, 9), 8001),
+                   1: (5, dt.date(2026, 1, 2), last, 9001)}
+    assert 1 < micro_batches(state) <= 4
