@@ -145,9 +145,11 @@ def latest_review_table(spark: SparkSession, out_dir: str) -> DataFrame:
                     F.col("latest_review_id").cast("bigint"))
 
 
-def daily_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def daily_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+               files_per_batch: int | None = None) -> None:
     """Per date: available nights, all nights and percent available, each (listing, date) counted once."""
-    s = read_stream(spark, source_dir, "calendar", files_per_batch).dropDuplicates(["listing_id", "date"])
+    s = (read_stream(spark, source_dir, "calendar", files_per_batch).select("listing_id", "date", "available")
+         .dropDuplicates(["listing_id", "date"]))
     agg = s.groupBy("date").agg(F.count_if(F.col("available") == "t").alias("n_available"),
                                 F.count(F.lit(1)).alias("n_total"))
     run_update_stream(agg, ["date"], out_dir, checkpoint)

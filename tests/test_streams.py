@@ -70,3 +70,14 @@ def test_latest_reviews_take_many_files_in_few_micro_batches(spark, tmp_path):
     assert got == {7: (10, first, last, 9000), 0: (5, first, dt.date(2026, 1, 9), 8001),
                    1: (5, dt.date(2026, 1, 2), last, 9001)}
     assert 1 < micro_batches(state) <= 4
+
+
+def test_daily_rates_take_many_files_in_few_micro_batches(spark, tmp_path):
+    source, out, state = (str(tmp_path / n) for n in ("source", "out", "state"))
+    night = dt.date(2026, 5, 1)
+    for number in range(10):  # made-up nights; listing 0 is delivered each time
+        rows = [(0, night, "t", None, None, 1, 30), (number + 1, night, "ft"[number % 2], None, None, 1, 30)]
+        spark.createDataFrame(rows, SCHEMAS["calendar"]).coalesce(1).write.parquet(f"{source}/delivery-{number:03d}")
+    streams.daily_rate(spark, source, out, state)
+    assert [tuple(r)[:3] for r in streams.daily_rate_table(spark, out).collect()] == [(night, 6, 11)]
+    assert 1 < micro_batches(state) <= 4
