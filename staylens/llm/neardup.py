@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.graph import connected_components
@@ -34,7 +34,7 @@ from staylens.session import ship_package
 BUCKETS = 128
 BAND = 4
 MANTISSA_BITS = 10
-#: Classes compared in one task, and about the most bytes of their texts; larger canopies are split.
+#: About the number of classes compared in one task, and the most bytes of their texts; larger canopies are split.
 BLOCK = 1000
 BLOCK_BYTES = 64 << 20
 #: Rows of the bitmap that finds the texts to compare; it is broadcast and takes 2 MB at most.
@@ -144,17 +144,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, id_
                      .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"),
                           F.max("n_bytes").alias("n_bytes")), "classes")
     banded = classes.select("class_id", "n_bytes", F.posexplode("bands").alias("band", "value"))
-    pivots = (banded.groupBy("band", "value").agg(F.min("class_id").alias("pivot"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    canopies = stored(banded.join(pivots, ["band", "value"]).select("pivot", "class_id", "n_bytes").distinct(), "canopies")
+    # A pivot has one value in each band, so its windows are short.  Its canopy is at least as large as the largest of
+    # them and at most their sum, so no block has more than BLOCK_BYTES or four times BLOCK classes on average.
+    bands = Window.partitionBy("pivot")
+    parts = F.ceil(F.greatest(F.max("n").over(bands) / BLOCK, F.sum("n").over(bands) / (4 * BLOCK),
+                              F.sum("bytes").over(bands) / BLOCK_BYTES))
+    pivots = (banded.groupBy("band", "value")
+              .agg(F.min("class_id").alias("pivot"), F.count("*").alias("n"), F.sum("n_bytes").alias("bytes"))
+              .where("n > 1").select("band", "value", "pivot", parts.alias("parts")))
+    canopies = stored(banded.join(pivots, ["band", "value"]).select("pivot", "class_id", "n_bytes", "parts").distinct(),
+                      "canopies")
 
     size = F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)
-    parts = canopies.groupBy("pivot").agg(F.ceil(size).alias("parts"))
 
     def numbers(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    placed = canopies.join(parts, "pivot").withColumn("j", F.pmod(F.xxhash64("class_id"), "parts"))
+    placed = canopies.withColumn("j", F.pmod(F.xxhash64("class_id"), "parts"))
     blocks = placed.where("class_id <> pivot").select("pivot", "class_id", "parts", F.lit(0).cast("long").alias("i"), "j").union(
         placed.where("class_id = pivot").select("pivot", "class_id", "parts", F.lit(0).cast("long"), numbers("parts")))
 
